@@ -97,6 +97,7 @@ def asof_join(
     tie_breakers: Sequence[str] = (),
     bucket_width: int = 3600,
     name: str = "match",
+    anchor_tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
     """Attach to each anchor the nearest event of the same ``by`` key.
 
@@ -107,6 +108,12 @@ def asof_join(
     ``event_key >= anchor_key`` (``>`` when strict); among equal keys the
     smallest ``tie_breakers`` wins.
 
+    With ``anchor_tie_breakers`` (anchor columns matching ``tie_breakers``)
+    the comparison is on the whole ordering ``(key, *tie_breakers)``: a
+    strict backward match is then the event just before the anchor in that
+    order, even at an equal key -- the "previous row" of a sequence when
+    anchors and events are the same rows.
+
     The result is every anchor row, unchanged, plus a struct column ``name``
     holding the event's ``payload`` columns, NULL when nothing qualifies
     (also for anchors with a NULL key or ``by`` value).
@@ -150,16 +157,26 @@ def asof_join(
         F.col(anchor_key).cast("long").alias("_aj_k"),
         F.floor(F.col(anchor_key) / width).alias("_aj_b"),
         F.lit(anchor_side).alias("_aj_s"),
-        *[F.lit(None).cast(tie_types[t]).alias(t) for t in ties],
+        *[
+            (F.col(a).cast(tie_types[t]) if anchor_tie_breakers else F.lit(None).cast(tie_types[t]))
+            .alias(t)
+            for t, a in zip(ties, list(anchor_tie_breakers) or ties)
+        ],
         F.lit(None).cast(payload_type).alias("_aj_p"),
         anchor_struct.alias("_aj_a"),
     )
 
     key_order = F.col("_aj_k").asc() if backward else F.col("_aj_k").desc()
     tie_order = [F.col(t).asc() if backward else F.col(t).desc() for t in ties]
+    if anchor_tie_breakers:
+        if len(anchor_tie_breakers) != len(tie_breakers):
+            raise ValueError("anchor_tie_breakers must match tie_breakers")
+        ordering = [key_order, *tie_order, F.col("_aj_s").asc()]
+    else:
+        ordering = [key_order, F.col("_aj_s").asc(), *tie_order]
     in_bucket = (
         Window.partitionBy(*by, "_aj_b")
-        .orderBy(key_order, F.col("_aj_s").asc(), *tie_order)
+        .orderBy(*ordering)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     scanned = (
