@@ -313,3 +313,74 @@ def report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         *read_tables(spark, tables_dir, "dispatch_orders", "polling", "connectivity"),
         table_path=fresh_dir(spark, "report-table"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Streaming: each job streams its input table, runs until the available
+# input is processed, and returns the result table.
+
+
+def _stream_to_table(
+    spark: SparkSession, rows: DataFrame, keys: list[str], purpose: str, transform=None
+) -> DataFrame:
+    from eventscope.streaming.jobs import upsert_stream
+    from eventscope.streaming.upsert import UpsertTable
+
+    out = fresh_dir(spark, purpose)
+    table = UpsertTable(f"{out}/table", keys)
+    upsert_stream(rows, table, f"{out}/checkpoint", transform=transform).awaitTermination()
+    result = table.read(spark)
+    if result is None:
+        empty = rows.schema if transform is None else None
+        return spark.createDataFrame([], empty) if empty else spark.range(0)
+    return result
+
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    from eventscope.schemas import RAW_TABLES
+    from eventscope.sources.tables import table_path
+    from eventscope.streaming.jobs import file_stream, single_file_glob
+
+    return file_stream(spark, single_file_glob(table_path(tables_dir, name)), RAW_TABLES[name])
+
+
+def poll_minute_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventscope.streaming.jobs import poll_minute_counts
+
+    rows = poll_minute_counts(_stream_of(spark, tables_dir, "polling"))
+    return _stream_to_table(spark, rows, ["device_id", "poll_minute"], "poll-minutes")
+
+
+def error_burst_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventscope.streaming.jobs import error_burst_alerts, minute_error_counts
+
+    rows = minute_error_counts(_stream_of(spark, tables_dir, "polling"))
+    counts = _stream_to_table(spark, rows, ["device_id", "poll_minute"], "error-minutes")
+    return error_burst_alerts(counts)
+
+
+def device_current_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventscope.streaming.jobs import current_status
+
+    rows = current_status(_stream_of(spark, tables_dir, "connectivity"))
+    return _stream_to_table(spark, rows, ["device_id"], "current-status")
+
+
+def conversation_summary_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventscope.streaming.jobs import conversation_updates, with_city
+
+    rows = conversation_updates(_stream_of(spark, tables_dir, "chat_messages"))
+    cities = read_table(spark, tables_dir, "order_cities")
+    return _stream_to_table(spark, rows, ["order_id"], "conversations-stream", with_city(cities))
+
+
+def connectivity_report_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventscope.streaming.jobs import report_envelope, report_refresh
+
+    rows = report_envelope(
+        _stream_of(spark, tables_dir, "dispatch_orders"),
+        _stream_of(spark, tables_dir, "polling"),
+        _stream_of(spark, tables_dir, "connectivity"),
+    )
+    base = fresh_dir(spark, "report-stream-inputs")
+    return _stream_to_table(spark, rows, ["order_id"], "report-stream", report_refresh(spark, base))

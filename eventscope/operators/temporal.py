@@ -73,16 +73,21 @@ def interval_join(
             )
         ),
     )
-    offset = ev[event_key] - an[anchor_key]
-    joined = an.join(
-        ev,
-        on=[an[c] == ev[c] for c in by + [bucket]] + [offset.between(lo, hi)],
+    # Aliases keep the two sides apart even when both derive from one table.
+    def a(c):
+        return F.col(f"_ij_a.`{c}`")
+
+    def e(c):
+        return F.col(f"_ij_e.`{c}`")
+
+    joined = an.alias("_ij_a").join(
+        ev.alias("_ij_e"),
+        on=[a(c) == e(c) for c in by + [bucket]]
+        + [(e(event_key) - a(anchor_key)).between(lo, hi)],
         how="inner",
     )
     event_cols = [c for c in events.columns if c not in by]
-    return joined.select(
-        *[an[c] for c in anchors.columns], *[ev[c] for c in event_cols]
-    )
+    return joined.select(*[a(c) for c in anchors.columns], *[e(c) for c in event_cols])
 
 
 def asof_join(
