@@ -384,3 +384,15 @@ def connectivity_report_streaming(spark: SparkSession, tables_dir: str) -> DataF
     )
     base = fresh_dir(spark, "report-stream-inputs")
     return _stream_to_table(spark, rows, ["order_id"], "report-stream", report_refresh(spark, base))
+
+
+def chat_contact_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chat.chat_contact_components(read_table(spark, tables_dir, "chat_messages"))
+
+
+def blind_dispatch_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventscope.plans.risk_model import blind_dispatch_risk
+
+    return blind_dispatch_risk(
+        *read_tables(spark, tables_dir, "dispatch_orders", "polling", "connectivity")
+    )

@@ -132,6 +132,29 @@ def store_conversations(
     return spark.table(name)
 
 
+def merge_conversations(
+    spark: SparkSession,
+    table,
+    history: DataFrame,
+    batch: DataFrame,
+    order_cities: DataFrame,
+) -> DataFrame:
+    """Upsert a new batch of messages into a conversations table.
+
+    ``table`` is an :class:`~eventscope.streaming.upsert.UpsertTable` keyed
+    by ``order_id``; ``history`` holds the messages already summarised.
+    Only orders with new messages are recomputed -- from all their messages,
+    old and new, counted once per message id -- and written as a new version;
+    rows of other orders are not touched.  Rerunning the same batch writes
+    the same rows again, so the table's contents do not change.
+    """
+    touched = counted_messages(batch).select("order_id").distinct()
+    messages = history.unionByName(batch).join(touched, "order_id", "left_semi")
+    rows = conversation_summary(messages, order_cities)
+    table.write(rows, table.next_batch_id(spark))
+    return table.read(spark)
+
+
 def legacy_conversation_summary(chat_messages: DataFrame, order_cities: DataFrame) -> DataFrame:
     """The conversation roll-up as the original SQL computed it.
 
@@ -286,3 +309,18 @@ def city_chat_kpis_daily(chat_messages: DataFrame, order_cities: DataFrame) -> D
         F.avg("first_responsetime_delay_seconds").alias("mean_delay_seconds"),
         F.avg(F.col("num_messages_courier") + F.col("num_messages_customer")).alias("mean_messages"),
     )
+
+
+def chat_contact_components(chat_messages: DataFrame) -> DataFrame:
+    """Participants grouped by who messaged whom: each participant's component
+    (the smallest id reachable through messages) and the component's size."""
+    from eventscope.operators.graph import connected_components
+
+    linked = chat_messages.where(F.col("from_id").isNotNull() & F.col("to_id").isNotNull())
+    comp = connected_components(linked.select("from_id", "to_id"), "from_id", "to_id")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("participant_id"),
+        F.col("component").alias("component_id"),
+        "component_size",
+    )
