@@ -131,26 +131,63 @@ def asof_join(
     scans use frames that end at the current row, so each is one sort; the
     widest group is one key's events in one bucket, or one key's buckets.
     """
-    if direction not in ("backward", "forward"):
-        raise ValueError("direction must be 'backward' or 'forward'")
+    return asof_lookups(
+        anchors, events, by, anchor_key, event_key, payload,
+        lookups=[(name, direction, inclusive)],
+        tie_breakers=tie_breakers, bucket_width=bucket_width,
+        anchor_tie_breakers=anchor_tie_breakers,
+    )
+
+
+def asof_lookups(
+    anchors: DataFrame,
+    events: DataFrame,
+    by: Sequence[str],
+    anchor_key: str,
+    event_key: str,
+    payload: Sequence[str],
+    lookups: Sequence[tuple[str, str, bool]],
+    tie_breakers: Sequence[str] = (),
+    bucket_width: int = 3600,
+    anchor_tie_breakers: Sequence[str] = (),
+) -> DataFrame:
+    """Several as-of lookups of one event table in one pass.
+
+    ``lookups`` holds ``(name, direction, inclusive)`` triples, each with the
+    meaning of :func:`asof_join`; every lookup adds its struct column.  All
+    lookups share one union of anchors and events and one shuffle by (key,
+    bucket); each direction adds only a sort over the same partitions.  The
+    nearest poll before *and* after an order costs one as-of, not two.
+    """
+    for _, direction, _ in lookups:
+        if direction not in ("backward", "forward"):
+            raise ValueError("direction must be 'backward' or 'forward'")
+    if anchor_tie_breakers and len(anchor_tie_breakers) != len(tie_breakers):
+        raise ValueError("anchor_tie_breakers must match tie_breakers")
     by = list(by)
-    backward = direction == "backward"
     ties = [f"_aj_t{i}" for i in range(len(tie_breakers))]
     anchor_struct = F.struct(*[F.col(c) for c in anchors.columns])
     payload_struct = F.struct(*[F.col(c) for c in payload])
     payload_type = events.select(payload_struct.alias("p")).schema["p"].dataType
     anchor_type = anchors.select(anchor_struct.alias("a")).schema["a"].dataType
-
-    # Within one key value, the side that sorts first wins ties of equal key:
-    # an inclusive match must see the event before the anchor.
-    event_side, anchor_side = (0, 1) if inclusive else (1, 0)
     width = F.lit(int(bucket_width))
 
+    # Within one key value the side that sorts first wins ties of equal key:
+    # an inclusive match must see the event before the anchor.  Each lookup
+    # gets its own side column.
+    sides = [f"_aj_s{i}" for i in range(len(lookups))]
+
+    def side_values(is_event: bool):
+        return [
+            F.lit((0 if is_event else 1) if inclusive else (1 if is_event else 0)).alias(s)
+            for s, (_, _, inclusive) in zip(sides, lookups)
+        ]
+
     ev = events.where(_not_null(by + [event_key])).select(
         *by,
         F.col(event_key).cast("long").alias("_aj_k"),
         F.floor(F.col(event_key) / width).alias("_aj_b"),
-        F.lit(event_side).alias("_aj_s"),
+        *side_values(True),
         *[F.col(t).alias(a) for t, a in zip(tie_breakers, ties)],
         payload_struct.alias("_aj_p"),
         F.lit(None).cast(anchor_type).alias("_aj_a"),
@@ -161,7 +198,7 @@ def asof_join(
         *by,
         F.col(anchor_key).cast("long").alias("_aj_k"),
         F.floor(F.col(anchor_key) / width).alias("_aj_b"),
-        F.lit(anchor_side).alias("_aj_s"),
+        *side_values(False),
         *[
             (F.col(a).cast(tie_types[t]) if anchor_tie_breakers else F.lit(None).cast(tie_types[t]))
             .alias(t)
@@ -171,52 +208,77 @@ def asof_join(
         anchor_struct.alias("_aj_a"),
     )
 
-    key_order = F.col("_aj_k").asc() if backward else F.col("_aj_k").desc()
-    tie_order = [F.col(t).asc() if backward else F.col(t).desc() for t in ties]
-    if anchor_tie_breakers:
-        if len(anchor_tie_breakers) != len(tie_breakers):
-            raise ValueError("anchor_tie_breakers must match tie_breakers")
-        ordering = [key_order, *tie_order, F.col("_aj_s").asc()]
-    else:
-        ordering = [key_order, F.col("_aj_s").asc(), *tie_order]
-    in_bucket = (
-        Window.partitionBy(*by, "_aj_b")
-        .orderBy(*ordering)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    scanned = (
-        ev.unionByName(an)
-        .withColumn("_aj_in", F.last("_aj_p", ignorenulls=True).over(in_bucket))
-        .where(F.col("_aj_a").isNotNull())
-        .select(*by, "_aj_b", "_aj_a", "_aj_in")
+    scanned = ev.unionByName(an)
+    for (name, direction, _), side in zip(lookups, sides):
+        backward = direction == "backward"
+        key_order = F.col("_aj_k").asc() if backward else F.col("_aj_k").desc()
+        tie_order = [F.col(t).asc() if backward else F.col(t).desc() for t in ties]
+        if anchor_tie_breakers:
+            ordering = [key_order, *tie_order, F.col(side).asc()]
+        else:
+            ordering = [key_order, F.col(side).asc(), *tie_order]
+        in_bucket = (
+            Window.partitionBy(*by, "_aj_b")
+            .orderBy(*ordering)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        scanned = scanned.withColumn(f"_aj_in_{name}", F.last("_aj_p", ignorenulls=True).over(in_bucket))
+    scanned = scanned.where(F.col("_aj_a").isNotNull()).select(
+        *by, "_aj_b", "_aj_a", *[f"_aj_in_{name}" for name, _, _ in lookups]
     )
 
-    # One row per (key, bucket) holding the bucket's extreme event.
-    extreme = F.max_by if backward else F.min_by
-    summary = ev.groupBy(*by, "_aj_b").agg(
-        extreme("_aj_p", F.struct("_aj_k", *ties)).alias("_aj_last"),
-    ).withColumn("_aj_kind", F.lit(1))
-    anchor_buckets = (
-        an.select(*by, "_aj_b")
-        .distinct()
-        .withColumn("_aj_last", F.lit(None).cast(payload_type))
-        .withColumn("_aj_kind", F.lit(0))
-    )
-    bucket_order = F.col("_aj_b").asc() if backward else F.col("_aj_b").desc()
-    across = (
-        Window.partitionBy(*by)
-        .orderBy(bucket_order, F.col("_aj_kind").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per (key, bucket) holding the bucket's extreme events.  When the
+    # payload is the key itself a plain max/min suffices, which Spark runs as
+    # a hash aggregate; otherwise max_by/min_by carry the payload.
+    key_only = list(payload) == [event_key] and not ties
+    if key_only:
+        summary = ev.groupBy(*by, "_aj_b").agg(
+            *[(F.max if d == "backward" else F.min)("_aj_k").alias(f"_aj_m_{name}")
+              for name, d, _ in lookups]
+        ).select(
+            *by, "_aj_b",
+            *[F.struct(F.col(f"_aj_m_{name}").alias(event_key)).cast(payload_type)
+              .alias(f"_aj_x_{name}") for name, _, _ in lookups],
+        )
+    else:
+        order_key = F.struct("_aj_k", *ties)
+        summary = ev.groupBy(*by, "_aj_b").agg(
+            *[
+                (F.max_by if direction == "backward" else F.min_by)("_aj_p", order_key).alias(
+                    f"_aj_x_{name}"
+                )
+                for name, direction, _ in lookups
+            ]
+        )
+    summary = summary.withColumn("_aj_kind", F.lit(1))
+    anchor_buckets = an.select(*by, "_aj_b").distinct().select(
+        *by, "_aj_b",
+        *[F.lit(None).cast(payload_type).alias(f"_aj_x_{name}") for name, _, _ in lookups],
+        F.lit(0).alias("_aj_kind"),
     )
-    carried = (
-        summary.unionByName(anchor_buckets)
-        .withColumn("_aj_carry", F.last("_aj_last", ignorenulls=True).over(across))
-        .where(F.col("_aj_kind") == 0)
-        .select(*by, "_aj_b", "_aj_carry")
+    carried = summary.unionByName(anchor_buckets)
+    for name, direction, _ in lookups:
+        bucket_order = F.col("_aj_b").asc() if direction == "backward" else F.col("_aj_b").desc()
+        across = (
+            Window.partitionBy(*by)
+            .orderBy(bucket_order, F.col("_aj_kind").asc())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        carried = carried.withColumn(
+            f"_aj_c_{name}", F.last(f"_aj_x_{name}", ignorenulls=True).over(across)
+        )
+    carried = carried.where(F.col("_aj_kind") == 0).select(
+        *by, "_aj_b", *[f"_aj_c_{name}" for name, _, _ in lookups]
     )
 
     matched = scanned.join(carried, on=[*by, "_aj_b"], how="left").select(
-        "_aj_a.*", F.coalesce("_aj_in", "_aj_carry").alias(name)
+        "_aj_a.*",
+        *[
+            F.coalesce(f"_aj_in_{name}", f"_aj_c_{name}").alias(name)
+            for name, _, _ in lookups
+        ],
     )
-    unmatched = anchors.where(~valid).withColumn(name, F.lit(None).cast(payload_type))
+    unmatched = anchors.where(~valid)
+    for name, _, _ in lookups:
+        unmatched = unmatched.withColumn(name, F.lit(None).cast(payload_type))
     return matched.unionByName(unmatched)

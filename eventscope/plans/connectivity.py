@@ -37,7 +37,7 @@ from eventscope.functions.time import (
     windows_for,
 )
 from eventscope.operators.dedup import distinct_records
-from eventscope.operators.temporal import asof_join, interval_join
+from eventscope.operators.temporal import asof_join, asof_lookups, interval_join
 
 #: HTTP status codes the pivot gives a column of their own; any other
 #: non-null status counts in ``c_other``.
@@ -173,10 +173,15 @@ def window_metrics(code_counts: DataFrame, windows: Sequence[RelativeWindow]) ->
         ],
         F.collect_list(F.struct("status_code", "error_code", *n_cols)).alias("_codes"),
     )
+    # Each window's per-code arrays are built once, then read by four columns.
+    arrays = grouped.select(
+        "*",
+        *[_per_code(F.col("_codes"), "status_code", n).alias(f"_st_{w.label}") for w, n in zip(windows, n_cols)],
+        *[_per_code(F.col("_codes"), "error_code", n).alias(f"_er_{w.label}") for w, n in zip(windows, n_cols)],
+    ).drop("_codes")
     out = [F.col("order_id")]
-    for w, n in zip(windows, n_cols):
-        st = _per_code(F.col("_codes"), "status_code", n)
-        er = _per_code(F.col("_codes"), "error_code", n)
+    for w in windows:
+        st, er = F.col(f"_st_{w.label}"), F.col(f"_er_{w.label}")
         out += [
             F.col(f"polls_{w.label}"),
             F.col(f"ok_{w.label}"),
@@ -188,7 +193,7 @@ def window_metrics(code_counts: DataFrame, windows: Sequence[RelativeWindow]) ->
             join_code_counts(st).alias(f"status_counts_{w.label}"),
             join_code_counts(er).alias(f"error_counts_{w.label}"),
         ]
-    return grouped.select(*out)
+    return arrays.select(*out)
 
 
 def _metric_columns(windows: Sequence[RelativeWindow]) -> list[str]:
@@ -359,15 +364,12 @@ def order_window_poll_pairs(
 
 
 def _with_nearest_polls(orders: DataFrame, polls: DataFrame) -> DataFrame:
-    """Prepared orders plus ``_prev`` and ``_next`` structs holding the poll second."""
-    events = polls.select("device_id", _POLL_SEC)
-    prev = asof_join(
-        orders, events, ["device_id"], _ORDER_SEC, _POLL_SEC, [_POLL_SEC],
-        direction="backward", inclusive=True, name="_prev",
-    )
-    return asof_join(
-        prev, events, ["device_id"], _ORDER_SEC, _POLL_SEC, [_POLL_SEC],
-        direction="forward", inclusive=False, name="_next",
+    """Prepared orders plus ``_prev`` and ``_next`` structs holding the poll second:
+    the latest poll at or before the order's second and the earliest after it,
+    both found in one as-of pass."""
+    return asof_lookups(
+        orders, polls.select("device_id", _POLL_SEC), ["device_id"], _ORDER_SEC, _POLL_SEC,
+        [_POLL_SEC], lookups=[("_prev", "backward", True), ("_next", "forward", False)],
     )
 
 
