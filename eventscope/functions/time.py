@@ -35,6 +35,11 @@ def from_epoch_seconds(seconds: Column | str) -> Column:
     return F.timestamp_add("SECOND", _col(seconds), epoch())
 
 
+def from_epoch_micros(micros: Column | str) -> Column:
+    """The ``TIMESTAMP_NTZ`` that lies ``micros`` microseconds after the epoch."""
+    return F.timestamp_add("MICROSECOND", _col(micros), epoch())
+
+
 def cut_to_second(ts: Column | str) -> Column:
     """The timestamp with its fraction of a second removed."""
     return from_epoch_seconds(epoch_seconds(ts))

@@ -90,6 +90,62 @@ def interval_join(
     return joined.select(*[a(c) for c in anchors.columns], *[e(c) for c in event_cols])
 
 
+def range_join(
+    points: DataFrame,
+    ranges: DataFrame,
+    by: Sequence[str],
+    point_key: str,
+    start_key: str,
+    end_key: str,
+    bucket_width: int,
+    dedup_on: Sequence[str] = (),
+) -> DataFrame:
+    """Pair every point with the ranges of the same ``by`` key that hold it:
+    ``start <= point < end``.  A NULL end is an open range holding every
+    later point.
+
+    Each range is repeated for every bucket of width ``bucket_width`` it
+    touches and joined to the points of those buckets on (key, bucket), so
+    a busy key's points are spread over its buckets and a point is only
+    compared with ranges that overlap its own bucket.  Open ranges are cut
+    at the greatest point key (one aggregate over the points' key column).
+    ``dedup_on`` removes repeated points after the points are partitioned by
+    key and bucket, as :func:`interval_join` does.
+
+    Result: the point columns, then the range columns other than ``by``.
+    """
+    by = list(by)
+    bucket = "_rj_bucket"
+    width = F.lit(int(bucket_width))
+    valid = points.where(_not_null(by + [point_key]))
+    # Read straight from the points' scan, before any shuffle.
+    top = valid.agg(F.max(point_key).alias("m")).first()["m"]
+    pts = valid.withColumn(bucket, F.floor(F.col(point_key) / width))
+    if dedup_on:
+        pts = pts.repartition(*by, bucket).dropDuplicates([*by, bucket, *dedup_on])
+    rng = ranges.where(_not_null(by + [start_key]))
+    last = F.coalesce(F.col(end_key), F.lit(top if top is not None else 0))
+    rng = rng.where(last >= F.col(start_key)).withColumn(
+        bucket,
+        F.explode(F.sequence(F.floor(F.col(start_key) / width), F.floor(last / width))),
+    )
+
+    def p(c):
+        return F.col(f"_rj_p.`{c}`")
+
+    def r(c):
+        return F.col(f"_rj_r.`{c}`")
+
+    joined = pts.alias("_rj_p").join(
+        rng.alias("_rj_r"),
+        on=[p(c) == r(c) for c in by + [bucket]]
+        + [r(start_key) <= p(point_key), r(end_key).isNull() | (p(point_key) < r(end_key))],
+        how="inner",
+    )
+    range_cols = [c for c in ranges.columns if c not in by]
+    return joined.select(*[p(c) for c in points.columns], *[r(c) for c in range_cols])
+
+
 def asof_join(
     anchors: DataFrame,
     events: DataFrame,

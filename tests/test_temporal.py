@@ -104,3 +104,28 @@ def test_asof_previous_row_in_sequence(spark):
     )
     res = {r.id: (r.prev and r.prev.pid) for r in got.collect()}
     assert res == {1: 3, 2: 1, 3: None, 4: 2, 5: None}
+
+
+def test_range_join_matches_brute_force(spark):
+    import random
+
+    from eventscope.operators.temporal import range_join
+
+    rnd = random.Random(5)
+    keys = ["hot"] * 5 + ["a", "b", None]
+    points = [(i, rnd.choice(keys), rnd.randint(0, 5000)) for i in range(500)]
+    points += points[:20]
+    ranges = []
+    for j in range(40):
+        k = rnd.choice(keys)
+        s = rnd.randint(0, 5000)
+        e = None if rnd.random() < 0.15 else s + rnd.randint(0, 900)
+        ranges.append((j, k, s, e))
+    pdf = spark.createDataFrame(points, "pid long, k string, t long")
+    rdf = spark.createDataFrame(ranges, "rid long, k string, s long, e long")
+    got = sorted((r.pid, r.rid) for r in range_join(pdf, rdf, ["k"], "t", "s", "e", 250, ["pid"]).collect())
+    want = sorted({
+        (p[0], r[0]) for p in points for r in ranges
+        if p[1] is not None and p[1] == r[1] and r[2] <= p[2] and (r[3] is None or p[2] < r[3])
+    })
+    assert got == want
