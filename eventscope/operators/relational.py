@@ -38,6 +38,16 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def window_conditional_count(key: Sequence[str], cond: Column) -> Column:
+    """On every row, the number of rows of its ``key`` group meeting ``cond``."""
+    return F.count_if(cond).over(Window.partitionBy(*key))
+
+
+def window_distinct_values(key: Sequence[str], value: Column) -> Column:
+    """On every row, the sorted distinct non-null ``value``s of its ``key`` group."""
+    return F.array_sort(F.collect_set(value).over(Window.partitionBy(*key)))
+
+
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:
     """The first ``n`` rows in a repeatable order (a top-n, not a full sort)."""
     return df.orderBy(*order_by).limit(n)

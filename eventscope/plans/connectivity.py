@@ -37,6 +37,7 @@ from eventscope.functions.time import (
     windows_for,
 )
 from eventscope.operators.dedup import distinct_records
+from eventscope.operators.relational import window_conditional_count, window_distinct_values
 from eventscope.operators.temporal import asof_join, asof_lookups, interval_join
 
 #: HTTP status codes the pivot gives a column of their own; any other
@@ -348,14 +349,12 @@ def order_window_poll_pairs(
     """Each dispatched order with every matching poll at offset ``[lo, hi]``,
     plus the order's pair count and its distinct status codes (ascending)."""
     pairs = order_poll_pairs(dispatched_orders(dispatch_orders), timed_polls(polling), lo, hi)
-    # One order's pairs are bounded by its device's polls in hi - lo seconds.
-    per_order = pairs.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("order_polls"),
-        F.array_sort(F.collect_set("status_code")).alias("order_status_codes"),
-    )
-    return pairs.join(per_order, "order_id").select(
+    # Window functions over one order's pairs, which are bounded by its
+    # device's polls in hi - lo seconds: one shuffle by order, no self-join.
+    return pairs.select(
         "order_id", "poll_id", "offset_seconds", "status_code", "error_code",
-        "order_polls", "order_status_codes",
+        window_conditional_count(["order_id"], F.lit(True)).alias("order_polls"),
+        window_distinct_values(["order_id"], F.col("status_code")).alias("order_status_codes"),
     )
 
 
@@ -465,7 +464,7 @@ def order_connectivity_report(
 
 
 # ---------------------------------------------------------------------------
-# Offsets over unbounded time and the original code's figures
+# Offsets over unbounded time and the legacy report's figures
 
 
 def order_poll_offset_extremes(dispatch_orders: DataFrame, polling: DataFrame) -> DataFrame:
@@ -511,10 +510,10 @@ def legacy_overcount_poll_counts(
     connectivity: DataFrame,
     periods: Sequence[int] = REPORT_PERIODS,
 ) -> DataFrame:
-    """The poll and OK counts the original code reported.
+    """The poll and OK counts of the legacy report.
 
-    It joined every order row to every poll and every status row of the
-    device before counting, so each count is (order rows) x (device status
+    The legacy report joined every order row to every poll and every status
+    row of the device before counting, so each count is (order rows) x (device status
     rows) x (polls in the window).  The same numbers come out of per-key
     counts multiplied together, without building that product.  Only orders
     whose device has a timed poll and a status row appear.
@@ -551,7 +550,7 @@ def legacy_overcount_poll_counts(
     )
 
 
-#: Column names of the original 19-column export, per window label.
+#: Column names of the legacy 19-column export, per window label.
 LEGACY_WINDOW_NAMES = {"before_180s": "3m_beforeOCT", "after_180s": "3m_afterOCT",
                        "before_3600s": "1h_beforeOCT"}
 
@@ -559,8 +558,7 @@ LEGACY_WINDOW_NAMES = {"before_180s": "3m_beforeOCT", "after_180s": "3m_afterOCT
 def legacy_connectivity_report(
     dispatch_orders: DataFrame, polling: DataFrame, connectivity: DataFrame
 ) -> DataFrame:
-    """The 19-column report as the original code computed it, to reconcile
-    with its exports.
+    """The legacy 19-column report, to reconcile with its exports.
 
     Reproduced on purpose: poll and OK counts multiplied by the device's
     status rows; distinct code counts per window; the device's *earliest*

@@ -20,10 +20,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from eventscope.functions.roles import COURIER, CUSTOMER, sender_role
 from eventscope.functions.time import seconds_between, whole_seconds_between
 from eventscope.operators.dedup import distinct_records
+from eventscope.sinks.tables import create_table, insert_select
+from eventscope.sinks.tables import read_table as read_catalog_table
 
 CONVERSATION_COLUMNS = (
     "order_id",
@@ -42,22 +45,22 @@ CONVERSATION_COLUMNS = (
 #: Name of the table the conversation roll-up is stored in.
 CONVERSATIONS_TABLE = "customer_courier_conversations"
 
-#: Its definition, eleven columns in the order above.
-CONVERSATIONS_DDL = """
-CREATE TABLE IF NOT EXISTS {name} (
-  order_id BIGINT,
-  city_code STRING,
-  first_courier_message TIMESTAMP_NTZ,
-  first_customer_message TIMESTAMP_NTZ,
-  num_messages_courier BIGINT,
-  num_messages_customer BIGINT,
-  first_message_by STRING,
-  conversation_started_at TIMESTAMP_NTZ,
-  first_responsetime_delay_seconds BIGINT,
-  last_message_time TIMESTAMP_NTZ,
-  last_message_order_stage STRING
-) USING parquet LOCATION '{location}'
-"""
+#: Its columns, in order.
+CONVERSATIONS_SCHEMA = StructType(
+    [
+        StructField("order_id", LongType()),
+        StructField("city_code", StringType()),
+        StructField("first_courier_message", TimestampNTZType()),
+        StructField("first_customer_message", TimestampNTZType()),
+        StructField("num_messages_courier", LongType()),
+        StructField("num_messages_customer", LongType()),
+        StructField("first_message_by", StringType()),
+        StructField("conversation_started_at", TimestampNTZType()),
+        StructField("first_responsetime_delay_seconds", LongType()),
+        StructField("last_message_time", TimestampNTZType()),
+        StructField("last_message_order_stage", StringType()),
+    ]
+)
 
 #: Silence, in seconds, that ends a burst of messages.
 BURST_GAP_SECONDS = 600
@@ -126,10 +129,9 @@ def store_conversations(
 ) -> DataFrame:
     """Create the conversations table if needed, replace its contents with
     ``conversations`` and return the table as read back."""
-    spark.sql(CONVERSATIONS_DDL.format(name=name, location=location))
-    conversations.select(*CONVERSATION_COLUMNS).write.insertInto(name, overwrite=True)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    create_table(spark, name, CONVERSATIONS_SCHEMA, location)
+    insert_select(conversations, name, overwrite=True)
+    return read_catalog_table(spark, name)
 
 
 def merge_conversations(
@@ -156,10 +158,9 @@ def merge_conversations(
 
 
 def legacy_conversation_summary(chat_messages: DataFrame, order_cities: DataFrame) -> DataFrame:
-    """The conversation roll-up as the original SQL computed it.
+    """The legacy conversation roll-up, to reconcile with tables it filled.
 
-    Kept to reconcile with tables it filled: every row counts (repeats
-    too); 'Courier' is first only if its first message is strictly earlier,
+    Reproduced on purpose: every row counts (repeats too); 'Courier' is first only if its first message is strictly earlier,
     otherwise 'Customer' -- also when either side never wrote; the delay
     compares the chat's first message with that earlier first message, so it
     is 0 or negative; the last stage is the alphabetically greatest one.

@@ -1,4 +1,4 @@
--- The original conversation SQL, rewritten for DuckDB: every row counts.
+-- The legacy conversation roll-up in DuckDB SQL: every row counts.
 WITH r AS (
   SELECT *, CASE WHEN starts_with(sender_app_type, 'Courier') THEN 'Courier'
                  WHEN starts_with(sender_app_type, 'Customer') THEN 'Customer' END AS role

@@ -1,4 +1,4 @@
--- The original code's counts: every order row x every status row x every poll.
+-- The legacy report's counts: every order row x every status row x every poll.
 WITH o AS (
   SELECT order_id, device_id, order_creation_time,
          date_diff('second', TIMESTAMP '1970-01-01', date_trunc('second', order_creation_time)) AS osec

@@ -1,5 +1,5 @@
 """Hand-built inputs with known answers: window edges, ties, NULLs, missing
-history, and the chat example from the original specification."""
+history, and a worked four-message chat example."""
 
 from __future__ import annotations
 
@@ -122,8 +122,8 @@ def test_poll_counts_laws(edge_tables):
 
 @pytest.fixture(scope="module")
 def chat_tables(spark):
-    # Messages 1-4 are the example of the original specification; the rest
-    # are made up for this test.  Order 1's last stage is not the
+    # All messages are made up for this test; messages 1-4 form the worked
+    # example of the conversation roll-up.  Order 1's last stage is not the
     # alphabetical maximum, order 2 has a tie, order 3 has neither role,
     # order 4 has no city; message 1 is delivered twice.
     def msg(mid, order, sender, stage, sent):
@@ -189,8 +189,8 @@ def test_legacy_conversation_quirks(chat_tables):
     assert got[59528555].num_messages_customer == 3
 
 
-def test_original_seed_rows(spark):
-    # The two messages the original SQL script inserts: courier first, 43 s apart.
+def test_two_message_seed(spark):
+    # Two made-up messages, courier first, 43 s apart.
     rows = [
         (None, "Customer iOS", 17071099, 17071099, 16293039, False, 59528555, "PICKING_UP",
          16293039, ts("2019-08-19 08:01:47")),
@@ -203,3 +203,20 @@ def test_original_seed_rows(spark):
     cities = spark.createDataFrame([(59528555, "64100")], ORDER_CITIES)
     (r,) = chat.conversation_summary(messages, cities).collect()
     assert (r.first_message_by, r.first_responsetime_delay_seconds) == ("Courier", 43)
+
+
+def test_catalog_table_round_trip(spark, tmp_path):
+    from eventscope.sinks.tables import create_table, insert_rows, read_table
+
+    # Made-up chat rows, seeded by column list; unlisted columns stay NULL.
+    create_table(spark, "seed_messages", CHAT_MESSAGES, str(tmp_path / "seed"))
+    insert_rows(
+        spark, "seed_messages", ["message_id", "sender_app_type", "order_id", "message_sent_time"],
+        [(1, "Customer iOS", 7, ts("2019-08-19 08:01:47")), (2, "Courier iOS", 7, ts("2019-08-19 08:01:04"))],
+    )
+    back = read_table(spark, "seed_messages")
+    assert back.count() == 2 and back.where("courier_id IS NULL").count() == 2
+    cities = spark.createDataFrame([(7, "64100")], ORDER_CITIES)
+    (r,) = chat.conversation_summary(back, cities).collect()
+    assert (r.first_message_by, r.first_responsetime_delay_seconds) == ("Courier", 43)
+    spark.sql("DROP TABLE seed_messages")
