@@ -16,9 +16,9 @@ Conventions shared by every job here:
 * windows include both ends, so a poll at offset 0 counts in every window.
 
 Plan: one interval join (orders x polls over the span of all windows, on
-device and time bucket) feeds every window metric; two as-of joins give the
-nearest polls and the status.  Polls are aggregated right after the join,
-so order-poll pairs are never shuffled.
+device and time bucket) feeds every window metric; one as-of pass gives the
+nearest polls on both sides and another the status.  Polls are aggregated
+right after the join, so order-poll pairs are never shuffled.
 """
 
 from __future__ import annotations
@@ -375,7 +375,8 @@ def _with_nearest_polls(orders: DataFrame, polls: DataFrame) -> DataFrame:
 def nearest_polls(dispatch_orders: DataFrame, polling: DataFrame) -> DataFrame:
     """Per dispatched order, the device's latest poll at offset <= 0 and its
     earliest poll at offset > 0, over unbounded time, with their offsets."""
-    joined = _with_nearest_polls(dispatched_orders(dispatch_orders), timed_polls(polling))
+    anchors = dispatched_orders(dispatch_orders).select("order_id", "device_id", _ORDER_SEC)
+    joined = _with_nearest_polls(anchors, timed_polls(polling))
     prev, nxt = F.col(f"_prev.{_POLL_SEC}"), F.col(f"_next.{_POLL_SEC}")
     order_sec = F.col(_ORDER_SEC)
     return joined.select(
@@ -412,7 +413,8 @@ def _with_status(orders: DataFrame, statuses: DataFrame) -> DataFrame:
 def connectivity_at_order(dispatch_orders: DataFrame, connectivity: DataFrame) -> DataFrame:
     """Per dispatched order, the device's most recent status strictly before it,
     the time it changed to it (cut to the second) and that time's offset."""
-    joined = _with_status(dispatched_orders(dispatch_orders), status_changes(connectivity))
+    anchors = dispatched_orders(dispatch_orders).select("order_id", "device_id", _ORDER_SEC)
+    joined = _with_status(anchors, status_changes(connectivity))
     sec = F.col("_conn._status_sec")
     return joined.select(
         "order_id",
@@ -441,16 +443,27 @@ def order_connectivity_report(
     periods: Sequence[int] = REPORT_PERIODS,
 ) -> DataFrame:
     """One row per order dispatched to a device: nine poll metrics per window,
-    the nearest polls either side and the last status before the order."""
+    the nearest polls either side and the last status before the order.
+
+    The window metrics and the two as-of lookups each start from the same
+    de-duplicated orders and end keyed by ``order_id``; the final joins are
+    between order-sized tables, two of them already partitioned by order.
+    """
     windows = windows_for(periods)
     orders = dispatched_orders(dispatch_orders)
+    anchors = orders.select("order_id", "device_id", _ORDER_SEC)
     polls = timed_polls(polling)
     lo, hi = _span(windows)
     metrics = window_metrics(
         window_code_counts(order_poll_pairs(orders, polls, lo, hi), windows), windows
     )
-    located = _with_status(_with_nearest_polls(orders, polls), status_changes(connectivity))
-    joined = located.join(metrics, "order_id", "left")
+    near = _with_nearest_polls(anchors, polls).select("order_id", "_prev", "_next")
+    status = _with_status(anchors, status_changes(connectivity)).select("order_id", "_conn")
+    joined = (
+        orders.join(metrics, "order_id", "left")
+        .join(near, "order_id", "left")
+        .join(status, "order_id", "left")
+    )
     return joined.select(
         "order_id",
         "device_id",
