@@ -396,3 +396,13 @@ def blind_dispatch_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame
     return blind_dispatch_risk(
         *read_tables(spark, tables_dir, "dispatch_orders", "polling", "connectivity")
     )
+
+
+def device_polling_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dev.device_polling_sessions(read_table(spark, tables_dir, "polling"))
+
+
+def dispatch_poll_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.dispatch_poll_recency(
+        *read_tables(spark, tables_dir, "dispatch_orders", "polling", "order_cities")
+    )

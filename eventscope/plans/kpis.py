@@ -143,3 +143,33 @@ def chat_vs_connectivity(
         F.count_if(F.col("_chat")).alias("chat_orders"),
         F.avg("_messages").alias("mean_messages"),
     )
+
+
+def dispatch_poll_recency(
+    dispatch_orders: DataFrame, polling: DataFrame, order_cities: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
+    """Per city and hour of day: how stale the device's connection was at
+    dispatch -- seconds from the device's last poll at or before the order to
+    the order -- as orders, orders whose device had never polled, and the
+    approximate median and 90th percentile of the staleness.
+
+    ``percentile_approx`` merges per-partition sketches, so a busy city is
+    summarised without gathering its orders.
+    """
+    from eventscope.plans.connectivity import nearest_polls
+
+    near = nearest_polls(dispatch_orders, polling)
+    orders = dispatch_orders.where(
+        F.col("device_id").isNotNull() & F.col("order_creation_time").isNotNull()
+    ).select("order_id", "order_creation_time").dropDuplicates(["order_id"])
+    rows = (
+        orders.join(near, "order_id")
+        .join(order_cities.select("order_id", "city_code"), "order_id")
+        .withColumn("_stale", -F.col("preceding_offset"))
+    )
+    return rows.groupBy("city_code", F.hour("order_creation_time").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("_stale").isNull()).alias("never_polled"),
+        F.percentile_approx("_stale", 0.5, accuracy).alias("p50_staleness_seconds"),
+        F.percentile_approx("_stale", 0.9, accuracy).alias("p90_staleness_seconds"),
+    )

@@ -119,3 +119,36 @@ def test_risk_model_beats_majority_on_held_out_orders(spark, data_dir, scale):
     ).first()
     assert auc > 0.75
     assert stats.acc > max(stats.base, 1 - stats.base)
+
+
+def test_dispatch_poll_recency(spark, data_dir):
+    tables = f"{data_dir}/{SCALE}"
+    stale = defaultdict(list)
+    counts = defaultdict(lambda: [0, 0])
+    for city, hour, s in duck(tables).execute("""
+        WITH o AS (SELECT DISTINCT order_id, device_id, order_creation_time,
+                          date_diff('second', TIMESTAMP '1970-01-01', date_trunc('second', order_creation_time)) AS osec
+                   FROM dispatch_orders WHERE device_id IS NOT NULL AND order_creation_time IS NOT NULL),
+        p AS (SELECT DISTINCT device_id,
+                     date_diff('second', TIMESTAMP '1970-01-01', date_trunc('second', creation_time)) AS psec
+              FROM polling WHERE device_id IS NOT NULL AND creation_time IS NOT NULL),
+        n AS (SELECT o.order_id, o.osec - max(p.psec) AS s FROM o JOIN p ON p.device_id = o.device_id
+              AND p.psec <= o.osec GROUP BY o.order_id, o.osec)
+        SELECT c.city_code, hour(o.order_creation_time), n.s FROM o
+        JOIN order_cities c ON c.order_id = o.order_id LEFT JOIN n ON n.order_id = o.order_id
+    """).fetchall():
+        counts[(city, hour)][0] += 1
+        if s is None:
+            counts[(city, hour)][1] += 1
+        else:
+            stale[(city, hour)].append(s)
+    got = jobs.dispatch_poll_recency(spark, tables).collect()
+    assert len(got) == len(counts)
+    for r in got:
+        key = (r.city_code, r.hour_of_day)
+        assert [r.orders, r.never_polled] == counts[key]
+        if stale[key]:
+            assert _within_rank(stale[key], 0.5, r.p50_staleness_seconds)
+            assert _within_rank(stale[key], 0.9, r.p90_staleness_seconds)
+        else:
+            assert r.p50_staleness_seconds is None
