@@ -26,14 +26,32 @@ def latest_row(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> Da
 
 
 def top_k_per_group(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    k: int,
+    rank_col: str = "rank",
+    spread_on: Sequence[str] = (),
+    slices: int = 256,
 ) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered from 1.
 
     ``row_number`` over a window ordered within the group; Spark's window
     group-limit pushes the ``k`` limit below the sort so each group keeps at
     most ``k`` rows in memory.
+
+    With ``spread_on`` (columns that tell a group's rows apart, e.g. a device
+    id) the ranking runs in two rounds: first within ``slices`` hash slices
+    of each group, keeping ``k`` rows per slice, then over those survivors.
+    A group's overall first ``k`` rows are all among its slices' first ``k``,
+    so the result is exact, and no task ranks more than one slice of a group
+    or ``slices * k`` survivors -- however many rows one group has.  ``order``
+    should be a total order (end with a unique column) for repeatable ranks.
     """
+    if spread_on:
+        piece = F.pmod(F.xxhash64(*[F.col(c) for c in spread_on]), F.lit(int(slices)))
+        first = Window.partitionBy(*group, piece).orderBy(*order)
+        df = df.withColumn("_tk_r", F.row_number().over(first)).where(F.col("_tk_r") <= k).drop("_tk_r")
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 

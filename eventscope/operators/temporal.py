@@ -46,9 +46,9 @@ def interval_join(
     events of one bucket, however busy the key.
 
     ``dedup_on`` names columns that identify an event (e.g. a record id whose
-    repeats are re-deliveries).  Repeats are removed after the events are
-    partitioned by ``by`` and bucket -- the same partitioning the join needs --
-    so de-duplication costs no extra shuffle.
+    repeats are re-deliveries, and so whole-row copies).  Repeats are removed
+    after the events are partitioned by ``by`` and bucket -- the same
+    partitioning the join needs -- so de-duplication costs no extra shuffle.
 
     Rows whose ``by`` columns or key are NULL match nothing.  The result has
     the anchor columns, then the event columns other than ``by``; it is an
@@ -63,7 +63,9 @@ def interval_join(
         bucket, F.floor(F.col(event_key) / F.lit(width))
     )
     if dedup_on:
-        ev = ev.repartition(*by, bucket).dropDuplicates([*by, bucket, *dedup_on])
+        # Whole-row distinct: every column is a grouping key, so this is a
+        # hash aggregate that the (key, bucket) partitioning already satisfies.
+        ev = ev.repartition(*by, bucket).distinct()
     an = anchors.where(_not_null(by + [anchor_key])).withColumn(
         bucket,
         F.explode(
@@ -109,8 +111,9 @@ def range_join(
     a busy key's points are spread over its buckets and a point is only
     compared with ranges that overlap its own bucket.  Open ranges are cut
     at the greatest point key (one aggregate over the points' key column).
-    ``dedup_on`` removes repeated points after the points are partitioned by
-    key and bucket, as :func:`interval_join` does.
+    ``dedup_on`` removes repeated points (whole-row copies sharing those
+    columns) after the points are partitioned by key and bucket, as
+    :func:`interval_join` does.
 
     Result: the point columns, then the range columns other than ``by``.
     """
@@ -122,7 +125,7 @@ def range_join(
     top = valid.agg(F.max(point_key).alias("m")).first()["m"]
     pts = valid.withColumn(bucket, F.floor(F.col(point_key) / width))
     if dedup_on:
-        pts = pts.repartition(*by, bucket).dropDuplicates([*by, bucket, *dedup_on])
+        pts = pts.repartition(*by, bucket).distinct()
     rng = ranges.where(_not_null(by + [start_key]))
     last = F.coalesce(F.col(end_key), F.lit(top if top is not None else 0))
     rng = rng.where(last >= F.col(start_key)).withColumn(
@@ -338,3 +341,40 @@ def asof_lookups(
     for name, _, _ in lookups:
         unmatched = unmatched.withColumn(name, F.lit(None).cast(payload_type))
     return matched.unionByName(unmatched)
+
+
+def assign_sessions(
+    rows: DataFrame,
+    by: Sequence[str],
+    key: str,
+    gap: int | float,
+    bucket_width: int,
+    name: str = "_session",
+) -> DataFrame:
+    """Split each ``by`` group's rows into sessions at silences longer than ``gap``.
+
+    A session starts at every distinct ``key`` value more than ``gap`` after
+    the group's previous distinct value (and at the group's first value);
+    rows sharing a value belong together.  Every row with non-NULL ``by`` and
+    ``key`` gets column ``name``: the key value of its session's start, which
+    identifies the session within the group.  Other rows are dropped.
+
+    Both steps -- the previous distinct value, and the latest start at or
+    before each row -- are as-of lookups, so a busy group is scanned in
+    (group, bucket) pieces of width ``bucket_width``, never in one task.
+    """
+    by = list(by)
+    valid = rows.where(_not_null(by + [key]))
+    values = valid.select(*by, F.col(key).alias("_as_k")).distinct()
+    prev = asof_join(
+        values, values, by, "_as_k", "_as_k", ["_as_k"],
+        direction="backward", inclusive=False, bucket_width=bucket_width, name="_as_prev",
+    )
+    starts = prev.where(
+        F.col("_as_prev").isNull() | (F.col("_as_k") - F.col("_as_prev._as_k") > F.lit(gap))
+    ).select(*by, "_as_k")
+    located = asof_join(
+        valid, starts, by, key, "_as_k", ["_as_k"],
+        direction="backward", inclusive=True, bucket_width=bucket_width, name="_as_start",
+    )
+    return located.withColumn(name, F.col("_as_start._as_k")).drop("_as_start")

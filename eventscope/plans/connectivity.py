@@ -70,8 +70,11 @@ _POLL_SEC = "_poll_sec"
 def dispatched_orders(orders: DataFrame) -> DataFrame:
     """One row per order with a device, with its creation second (NULL if no time)."""
     return (
-        distinct_records(orders.where(F.col("device_id").isNotNull()), "order_id")
-        .select("order_id", "device_id", "order_creation_time")
+        distinct_records(
+            orders.where(F.col("device_id").isNotNull()),
+            "order_id",
+            ["device_id", "order_creation_time"],
+        )
         .withColumn(_ORDER_SEC, epoch_seconds("order_creation_time"))
     )
 

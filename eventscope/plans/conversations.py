@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from eventscope.functions.roles import COURIER, CUSTOMER, sender_role
-from eventscope.functions.time import seconds_between, whole_seconds_between
+from eventscope.functions.time import epoch_micros, seconds_between, whole_seconds_between
 from eventscope.operators.dedup import distinct_records
+from eventscope.operators.temporal import assign_sessions
 from eventscope.sinks.tables import create_table, insert_select
 from eventscope.sinks.tables import read_table as read_catalog_table
 
@@ -64,15 +65,24 @@ CONVERSATIONS_SCHEMA = StructType(
 
 #: Silence, in seconds, that ends a burst of messages.
 BURST_GAP_SECONDS = 600
+#: Bucket width, in microseconds, of the per-order scans.
+_HOUR_MICROS = 3600 * 1_000_000
+
+
+#: The message columns the roll-ups read.
+MESSAGE_FIELDS = ("order_id", "sender_app_type", "order_stage", "message_sent_time")
 
 
 def counted_messages(chat_messages: DataFrame) -> DataFrame:
     """Messages that count: one per ``message_id``, with an order and a time,
-    tagged with the sender's ``role``."""
+    tagged with the sender's ``role``; ``message_id`` and
+    :data:`MESSAGE_FIELDS` only."""
     kept = chat_messages.where(
         F.col("order_id").isNotNull() & F.col("message_sent_time").isNotNull()
     )
-    return distinct_records(kept, "message_id").withColumn("role", sender_role("sender_app_type"))
+    return distinct_records(kept, "message_id", MESSAGE_FIELDS).withColumn(
+        "role", sender_role("sender_app_type")
+    )
 
 
 def conversation_rollup(messages: DataFrame) -> DataFrame:
@@ -201,7 +211,7 @@ def legacy_conversation_summary(chat_messages: DataFrame, order_cities: DataFram
 
 def message_roles(chat_messages: DataFrame) -> DataFrame:
     """Each distinct message with its order and its sender's role (or NULL)."""
-    return distinct_records(chat_messages, "message_id").select(
+    return distinct_records(chat_messages, "message_id", ["order_id", "sender_app_type"]).select(
         "message_id", "order_id", sender_role("sender_app_type").alias("role")
     )
 
@@ -209,7 +219,9 @@ def message_roles(chat_messages: DataFrame) -> DataFrame:
 def messages_by_stage_and_role(chat_messages: DataFrame) -> DataFrame:
     """Messages and distinct orders per order stage and sender role ('Other'
     for senders without a role)."""
-    msgs = distinct_records(chat_messages, "message_id").withColumn(
+    msgs = distinct_records(
+        chat_messages, "message_id", ["order_stage", "sender_app_type", "order_id"]
+    ).withColumn(
         "role", sender_role("sender_app_type", other="Other")
     )
     return msgs.groupBy("order_stage", "role").agg(
@@ -232,6 +244,7 @@ def courier_response_stats(chat_messages: DataFrame) -> DataFrame:
             & F.col("message_sent_time").isNotNull()
         ),
         "message_id",
+        ["order_id", "courier_id", "sender_app_type", "message_sent_time"],
     ).withColumn("role", sender_role("sender_app_type"))
     t, role = F.col("message_sent_time"), F.col("role")
     conv = msgs.groupBy("order_id", "courier_id").agg(
@@ -253,29 +266,34 @@ def courier_response_stats(chat_messages: DataFrame) -> DataFrame:
 
 def chat_bursts(chat_messages: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
     """Each order's chat split into bursts: a message more than ``gap_seconds``
-    after the previous one starts a new burst.
-
-    A running sum of burst starts over each order's messages in time order
-    numbers the bursts (a window per order: one order's chat).
+    after the previous one starts a new burst; messages of one second belong
+    together.
+
+    Burst starts come from :func:`assign_sessions` (as-of lookups in (order,
+    hour) pieces), messages are aggregated per (order, burst start) with
+    map-side partial aggregation, and only then are bursts numbered.  The
+    numbering window holds one order's bursts, which are more than
+    ``gap_seconds`` apart, so its size is bounded by the chat's time span,
+    not by how many messages the order has.
     """
-    msgs = counted_messages(chat_messages)
-    t = F.col("message_sent_time")
-    in_order = Window.partitionBy("order_id").orderBy(t, F.col("message_id"))
-    gap = seconds_between(F.lag(t).over(in_order), t)
-    starts = msgs.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "burst_no",
-        F.sum("_start").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .cast("int"),
+    msgs = counted_messages(chat_messages).withColumn("_us", epoch_micros("message_sent_time"))
+    located = assign_sessions(
+        msgs, ["order_id"], "_us", gap_seconds * 1_000_000, _HOUR_MICROS, name="_burst_us"
     )
-    role = F.col("role")
-    return numbered.groupBy("order_id", "burst_no").agg(
+    t, role = F.col("message_sent_time"), F.col("role")
+    bursts = located.groupBy("order_id", "_burst_us").agg(
         F.min(t).alias("burst_start"),
         F.max(t).alias("burst_end"),
         F.count(F.lit(1)).alias("messages"),
         F.count_if(role == COURIER).alias("courier_messages"),
         F.count_if(role == CUSTOMER).alias("customer_messages"),
     )
+    in_order = Window.partitionBy("order_id").orderBy("_burst_us")
+    return bursts.select(
+        "order_id",
+        F.row_number().over(in_order).cast("int").alias("burst_no"),
+        "burst_start", "burst_end", "messages", "courier_messages", "customer_messages",
+    )
 
 
 def city_response_delay_percentiles(

@@ -161,7 +161,7 @@ def dispatch_poll_recency(
     near = nearest_polls(dispatch_orders, polling)
     orders = dispatch_orders.where(
         F.col("device_id").isNotNull() & F.col("order_creation_time").isNotNull()
-    ).select("order_id", "order_creation_time").dropDuplicates(["order_id"])
+    ).select("order_id", "order_creation_time").distinct()
     rows = (
         orders.join(near, "order_id")
         .join(order_cities.select("order_id", "city_code"), "order_id")

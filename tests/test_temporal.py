@@ -129,3 +129,26 @@ def test_range_join_matches_brute_force(spark):
         if p[1] is not None and p[1] == r[1] and r[2] <= p[2] and (r[3] is None or p[2] < r[3])
     })
     assert got == want
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_assign_sessions_matches_brute_force(spark, seed):
+    from eventscope.operators.temporal import assign_sessions
+
+    ev, _, events, _ = _random_tables(spark, seed, n_events=500)
+    gap = 120
+    got = {r.eid: r.s for r in assign_sessions(ev, ["k"], "t", gap, 300, name="s").collect()}
+    by_key = {}
+    for _, k, t, _ in events:
+        if k is not None and t is not None:
+            by_key.setdefault(k, set()).add(t)
+    start_of = {}
+    for k, times in by_key.items():
+        start = prev = None
+        for t in sorted(times):
+            if prev is None or t - prev > gap:
+                start = t
+            start_of[(k, t)] = start
+            prev = t
+    want = {e[0]: start_of[(e[1], e[2])] for e in events if e[1] is not None and e[2] is not None}
+    assert got == want
