@@ -479,6 +479,46 @@ def order_connectivity_report(
     )
 
 
+def order_poll_health(
+    dispatch_orders: DataFrame,
+    polling: DataFrame,
+    connectivity: DataFrame,
+    periods: Sequence[int] = REPORT_PERIODS,
+) -> DataFrame:
+    """The report's counting columns only: per dispatched order, ``polls``,
+    ``ok`` and ``no_error`` for every window, and ``conn_status``.
+
+    The same values as :func:`order_connectivity_report`, for jobs that
+    aggregate over orders: the pairs collapse to three counts per window in
+    the join's own stage (no per-code rows or text), and the nearest-poll
+    lookup, which such jobs do not read, is not run.
+    """
+    windows = windows_for(periods)
+    orders = dispatched_orders(dispatch_orders)
+    lo, hi = _span(windows)
+    pairs = order_poll_pairs(orders, timed_polls(polling), lo, hi)
+    off, status, error = F.col("offset_seconds"), F.col("status_code"), F.col("error_code")
+    counts = pairs.groupBy("order_id").agg(
+        *[F.count_if(w.contains(off)).alias(f"polls_{w.label}") for w in windows],
+        *[F.count_if(w.contains(off) & (status == OK_STATUS)).alias(f"ok_{w.label}") for w in windows],
+        *[F.count_if(w.contains(off) & error.isNull()).alias(f"no_error_{w.label}") for w in windows],
+    )
+    with_status = _with_status(orders, status_changes(connectivity))
+    joined = with_status.join(counts, "order_id", "left")
+    zero = F.lit(0).cast("long")
+    return joined.select(
+        "order_id",
+        "device_id",
+        "order_creation_time",
+        *[
+            F.coalesce(joined[f"{m}_{w.label}"], zero).alias(f"{m}_{w.label}")
+            for w in windows
+            for m in ("polls", "ok", "no_error")
+        ],
+        F.col("_conn.status").alias("conn_status"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Offsets over unbounded time and the legacy report's figures
 

@@ -3,8 +3,8 @@
 An order is *blind* when its device made no poll in the three minutes
 before it, *offline* when the device's last known status was OFFLINE, and
 *flaky* when it polled but some of those polls failed.  Every KPI here is an
-aggregate over report rows (one per order), so each is one more shuffle of
-order-sized data on top of the report.
+aggregate over the report's counting columns (one row per order), so each
+is one more shuffle of order-sized data on top of them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventscope.functions.text import normalised
-from eventscope.plans.connectivity import order_connectivity_report
+from eventscope.plans.connectivity import order_poll_health
 from eventscope.plans.conversations import conversation_summary
 
 
@@ -27,8 +27,10 @@ def is_blind() -> Column:
 
 
 def timed_report(dispatch_orders: DataFrame, polling: DataFrame, connectivity: DataFrame) -> DataFrame:
-    """Report rows of orders that have a creation time."""
-    return order_connectivity_report(dispatch_orders, polling, connectivity).where(
+    """Report rows of orders that have a creation time: the report's poll
+    counts per window and last status (:func:`order_poll_health`), which is
+    all the KPIs read."""
+    return order_poll_health(dispatch_orders, polling, connectivity).where(
         F.col("order_creation_time").isNotNull()
     )
 

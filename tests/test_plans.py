@@ -28,3 +28,17 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
     assert "PushedFilters: [IsNotNull(device_id), IsNotNull(creation_time)" in plan
     # The poll scan reads only the columns the counts need.
     assert "ReadSchema: struct<id:bigint,device_id:string,creation_time:timestamp_ntz>" in plan
+
+
+def test_poll_health_matches_report_columns(spark, data_dir):
+    from eventscope.plans.connectivity import order_connectivity_report, order_poll_health
+    from eventscope.sources.tables import read_tables
+    from tests.compare import assert_same
+
+    for scale in ("sf0.01", "odd"):
+        orders, polls, statuses = read_tables(
+            spark, f"{data_dir}/{scale}", "dispatch_orders", "polling", "connectivity"
+        )
+        health = order_poll_health(orders, polls, statuses)
+        report = order_connectivity_report(orders, polls, statuses)
+        assert_same(health.toPandas(), report.select(*health.columns).toPandas())
