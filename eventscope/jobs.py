@@ -169,6 +169,12 @@ def courier_response_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat.courier_response_stats(read_table(spark, tables_dir, "chat_messages"))
 
 
+def courier_chat_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per courier and order stage: orders, messages by role, answered customer
+    messages and the courier's mean reply time."""
+    return chat.courier_chat_by_stage(read_table(spark, tables_dir, "chat_messages"))
+
+
 def chat_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat.chat_bursts(read_table(spark, tables_dir, "chat_messages"))
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from eventscope.functions.roles import COURIER, CUSTOMER, sender_role
 from eventscope.functions.time import epoch_micros, seconds_between, whole_seconds_between
 from eventscope.operators.dedup import distinct_records
-from eventscope.operators.temporal import assign_sessions
+from eventscope.operators.temporal import asof_join, assign_sessions
 from eventscope.sinks.tables import create_table, insert_select
 from eventscope.sinks.tables import read_table as read_catalog_table
 
@@ -264,6 +264,54 @@ def courier_response_stats(chat_messages: DataFrame) -> DataFrame:
     )
 
 
+def courier_chat_by_stage(chat_messages: DataFrame) -> DataFrame:
+    """Per courier and order stage: where in the delivery the chat happens.
+
+    Columns: ``courier_id``, ``order_stage`` (NULL is a stage of its own),
+    ``orders`` with a message in the stage, ``messages``, ``courier_messages``,
+    ``customer_messages``, ``answered_customer_messages`` -- customer messages
+    that the courier of the same order answered at or after them -- and
+    ``mean_reply_seconds``, the mean time from such a customer message to the
+    courier's first message at or after it.  A message counts in the stage it
+    was sent in; a reply's delay counts in the stage of the customer message.
+
+    The reply is a forward as-of lookup per (order, courier) in hour pieces,
+    so an order with a very long chat is never scanned in one task; the
+    per-stage figures are then one aggregation with map-side combining.
+    """
+    msgs = (
+        distinct_records(
+            chat_messages.where(
+                F.col("order_id").isNotNull()
+                & F.col("courier_id").isNotNull()
+                & F.col("message_sent_time").isNotNull()
+            ),
+            "message_id",
+            ["order_id", "courier_id", "order_stage", "sender_app_type", "message_sent_time"],
+        )
+        .withColumn("role", sender_role("sender_app_type"))
+        .withColumn("_us", epoch_micros("message_sent_time"))
+    )
+    courier_msgs = msgs.where(F.col("role") == COURIER).select(
+        "order_id", "courier_id", F.col("_us").alias("_reply_us")
+    )
+    replied = asof_join(
+        msgs, courier_msgs, ["order_id", "courier_id"], "_us", "_reply_us", ["_reply_us"],
+        direction="forward", inclusive=True, bucket_width=_HOUR_MICROS, name="_reply",
+    )
+    role = F.col("role")
+    reply_us = F.when(role == CUSTOMER, F.col("_reply._reply_us"))
+    delay = (reply_us - F.col("_us")) / F.lit(1_000_000.0)
+    return replied.groupBy("courier_id", "order_stage").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(role == COURIER).alias("courier_messages"),
+        F.count_if(role == CUSTOMER).alias("customer_messages"),
+        F.count(reply_us).alias("answered_customer_messages"),
+        F.avg(delay).alias("mean_reply_seconds"),
+    )
+
+
 def chat_bursts(chat_messages: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
     """Each order's chat split into bursts: a message more than ``gap_seconds``
     after the previous one starts a new burst; messages of one second belong
