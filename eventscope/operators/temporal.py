@@ -101,11 +101,16 @@ def range_join(
     end_key: str,
     bucket_width: int,
     dedup_on: Sequence[str] = (),
+    keep_empty_ranges: bool = False,
 ) -> DataFrame:
     """Pair every point with the ranges of the same ``by`` key that hold it:
     ``start <= point < end``.  A NULL end is an open range holding every
     later point.
 
+    With ``keep_empty_ranges`` every range also appears at least once: a
+    range that holds no point in one of its buckets gives a row with NULL
+    point columns for that bucket (aggregate per range to count its points).
+
     Each range is repeated for every bucket of width ``bucket_width`` it
     touches and joined to the points of those buckets on (key, bucket), so
     a busy key's points are spread over its buckets and a point is only
@@ -128,7 +133,12 @@ def range_join(
         pts = pts.repartition(*by, bucket).distinct()
     rng = ranges.where(_not_null(by + [start_key]))
     last = F.coalesce(F.col(end_key), F.lit(top if top is not None else 0))
-    rng = rng.where(last >= F.col(start_key)).withColumn(
+    if keep_empty_ranges:
+        # A range that can hold no point still keeps its first bucket.
+        last = F.greatest(last, F.col(start_key))
+    else:
+        rng = rng.where(last >= F.col(start_key))
+    rng = rng.withColumn(
         bucket,
         F.explode(F.sequence(F.floor(F.col(start_key) / width), F.floor(last / width))),
     )
@@ -139,13 +149,16 @@ def range_join(
     def r(c):
         return F.col(f"_rj_r.`{c}`")
 
-    joined = pts.alias("_rj_p").join(
-        rng.alias("_rj_r"),
-        on=[p(c) == r(c) for c in by + [bucket]]
-        + [r(start_key) <= p(point_key), r(end_key).isNull() | (p(point_key) < r(end_key))],
-        how="inner",
-    )
+    cond = [p(c) == r(c) for c in by + [bucket]] + [
+        r(start_key) <= p(point_key), r(end_key).isNull() | (p(point_key) < r(end_key))
+    ]
     range_cols = [c for c in ranges.columns if c not in by]
+    if keep_empty_ranges:
+        joined = rng.alias("_rj_r").join(pts.alias("_rj_p"), on=cond, how="left")
+        return joined.select(
+            *[r(c) if c in by else p(c) for c in points.columns], *[r(c) for c in range_cols]
+        )
+    joined = pts.alias("_rj_p").join(rng.alias("_rj_r"), on=cond, how="inner")
     return joined.select(*[p(c) for c in points.columns], *[r(c) for c in range_cols])
 
 

@@ -152,3 +152,34 @@ def test_assign_sessions_matches_brute_force(spark, seed):
             prev = t
     want = {e[0]: start_of[(e[1], e[2])] for e in events if e[1] is not None and e[2] is not None}
     assert got == want
+
+
+def test_range_join_keeping_empty_ranges_counts_points_per_range(spark):
+    import random
+
+    from eventscope.operators.temporal import range_join
+
+    rnd = random.Random(6)
+    keys = ["hot"] * 5 + ["a", "b", None]
+    points = [(i, rnd.choice(keys), rnd.randint(0, 5000)) for i in range(400)]
+    points += points[:15]
+    ranges = []
+    for j in range(40):
+        s = rnd.randint(0, 5000)
+        ranges.append((j, rnd.choice(keys), s, None if rnd.random() < 0.15 else s + rnd.randint(0, 900)))
+    # Ranges that hold no point: open after the last point, and empty.
+    ranges += [(40, "hot", 9000, None), (41, "a", 300, 300), (42, "b", 400, 100)]
+    pdf = spark.createDataFrame(points, "pid long, k string, t long")
+    rdf = spark.createDataFrame(ranges, "rid long, k string, s long, e long")
+    joined = range_join(pdf, rdf, ["k"], "t", "s", "e", 250, ["pid"], keep_empty_ranges=True)
+    got = {r.rid: r.n for r in joined.groupBy("rid").agg(F.count("pid").alias("n")).collect()}
+    uniq = {p[0]: p for p in points}
+    want = {
+        r[0]: sum(
+            1 for p in uniq.values()
+            if p[1] == r[1] and r[2] <= p[2] and (r[3] is None or p[2] < r[3])
+        )
+        for r in ranges
+        if r[1] is not None
+    }
+    assert got == want
