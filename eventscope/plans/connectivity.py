@@ -96,16 +96,19 @@ def order_poll_pairs(
     lo: int,
     hi: int,
     distinct_polls: bool = True,
+    payload: Sequence[str] = ("status_code", "error_code"),
 ) -> DataFrame:
     """Each prepared order with every matching poll whose offset is in ``[lo, hi]``.
 
-    Columns: ``order_id``, ``poll_id``, ``offset_seconds``, ``status_code``,
-    ``error_code``.  ``orders`` and ``polls`` come from
+    ``payload`` names the poll columns the caller reads; only those are
+    carried, so a caller that counts pairs reads no code columns at all.
+
+    Columns: ``order_id``, ``poll_id``, ``offset_seconds``, then ``payload``.  ``orders`` and ``polls`` come from
     :func:`dispatched_orders` and :func:`timed_polls`.
     """
     pairs = interval_join(
         orders.select("order_id", "device_id", _ORDER_SEC),
-        polls.select("device_id", "id", _POLL_SEC, "status_code", "error_code"),
+        polls.select("device_id", "id", _POLL_SEC, *payload),
         by=["device_id"],
         anchor_key=_ORDER_SEC,
         event_key=_POLL_SEC,
@@ -117,8 +120,7 @@ def order_poll_pairs(
         "order_id",
         F.col("id").alias("poll_id"),
         (F.col(_POLL_SEC) - F.col(_ORDER_SEC)).alias("offset_seconds"),
-        "status_code",
-        "error_code",
+        *payload,
     )
 
 
@@ -256,7 +258,7 @@ def poll_counts(
     windows = windows_for(periods)
     orders = dispatched_orders(dispatch_orders)
     lo, hi = _span(windows)
-    pairs = order_poll_pairs(orders, timed_polls(polling), lo, hi)
+    pairs = order_poll_pairs(orders, timed_polls(polling), lo, hi, payload=())
     off = F.col("offset_seconds")
     counts = pairs.groupBy("order_id").agg(
         *[F.count_if(w.contains(off)).alias(f"polls_{w.label}") for w in windows]
