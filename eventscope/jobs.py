@@ -388,8 +388,14 @@ def connectivity_report_streaming(spark: SparkSession, tables_dir: str) -> DataF
         _stream_of(spark, tables_dir, "polling"),
         _stream_of(spark, tables_dir, "connectivity"),
     )
-    base = fresh_dir(spark, "report-stream-inputs")
-    return _stream_to_table(spark, rows, ["order_id"], "report-stream", report_refresh(spark, base))
+    from eventscope.streaming.jobs import upsert_stream
+    from eventscope.streaming.upsert import UpsertTable
+
+    out = fresh_dir(spark, "report-stream")
+    table = UpsertTable(f"{out}/table", ["order_id"])
+    refresh = report_refresh(spark, f"{out}/inputs", table)
+    upsert_stream(rows, table, f"{out}/checkpoint", transform=refresh).awaitTermination()
+    return table.read(spark)
 
 
 def chat_contact_components(spark: SparkSession, tables_dir: str) -> DataFrame:
