@@ -225,6 +225,14 @@ def device_offline_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dev.device_offline_intervals(read_table(spark, tables_dir, "connectivity"))
 
 
+def device_connection_flaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and day: offline episodes under a minute, their seconds, and
+    the orders dispatched during them or within a minute after."""
+    return dev.device_connection_flaps(
+        *read_tables(spark, tables_dir, "dispatch_orders", "connectivity")
+    )
+
+
 def device_daily_offline_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dev.device_daily_offline_seconds(read_table(spark, tables_dir, "connectivity"))
 

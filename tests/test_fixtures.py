@@ -220,3 +220,28 @@ def test_catalog_table_round_trip(spark, tmp_path):
     (r,) = chat.conversation_summary(back, cities).collect()
     assert (r.first_message_by, r.first_responsetime_delay_seconds) == ("Courier", 43)
     spark.sql("DROP TABLE seed_messages")
+
+
+def test_polls_while_offline_keeps_intervals_opening_at_one_instant(spark):
+    from eventscope.plans import devices
+
+    # OFFLINE, ONLINE, OFFLINE in one instant (ordered by id), then ONLINE:
+    # two intervals, the first empty; one OK poll inside the second.
+    statuses = spark.createDataFrame(
+        [
+            (1, "A", ts("2026-03-02 10:00:00"), "OFFLINE"),
+            (2, "A", ts("2026-03-02 10:00:00"), "ONLINE"),
+            (3, "A", ts("2026-03-02 10:00:00"), "OFFLINE"),
+            (4, "A", ts("2026-03-02 10:01:40"), "ONLINE"),
+        ],
+        CONNECTIVITY,
+    )
+    polls = spark.createDataFrame(
+        [
+            (10, "A", ts("2026-03-02 10:00:50"), 200, None),
+            (11, "A", ts("2026-03-02 10:05:00"), 200, None),
+        ],
+        POLLING,
+    )
+    (row,) = devices.polls_while_offline(polls, statuses).collect()
+    assert (row.intervals, row.polls_during, row.ok_during) == (2, 1, 1)
