@@ -42,3 +42,11 @@ def test_poll_health_matches_report_columns(spark, data_dir):
         health = order_poll_health(orders, polls, statuses)
         report = order_connectivity_report(orders, polls, statuses)
         assert_same(health.toPandas(), report.select(*health.columns).toPandas())
+
+
+@pytest.mark.parametrize("name", ["error_code_top_devices", "conversation_summary", "poll_counts"])
+def test_record_deduplication_is_a_hash_aggregate(spark, data_dir, name):
+    # Re-delivered records are copies, so de-duplication groups whole rows with
+    # a hash aggregate; a sort aggregate would mean every row is sorted.
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert "SortAggregate" not in plan

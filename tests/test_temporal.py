@@ -183,3 +183,23 @@ def test_range_join_keeping_empty_ranges_counts_points_per_range(spark):
         if r[1] is not None
     }
     assert got == want
+
+
+def test_two_round_top_k_matches_brute_force(spark):
+    from eventscope.operators.relational import top_k_per_group
+
+    rnd = random.Random(8)
+    # One group far larger than the others, many tied scores.
+    rows = [(("big" if rnd.random() < 0.7 else rnd.choice("abc")), f"d{i:04d}", rnd.randint(0, 9))
+            for i in range(1500)]
+    df = spark.createDataFrame(rows, "g string, item string, score int")
+    order = [F.col("score").desc(), F.col("item").asc()]
+    got = sorted(
+        (r.g, r.rank, r.item)
+        for r in top_k_per_group(df, ["g"], order, 7, spread_on=["item"], slices=16).collect()
+    )
+    want = []
+    for g in sorted({r[0] for r in rows}):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:7]
+        want += [(g, i + 1, r[1]) for i, r in enumerate(ranked)]
+    assert got == sorted(want)
