@@ -2,8 +2,8 @@
 
 The alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014), on DataFrames.
-Every round is a few joins and min-aggregates keyed by node, so no component
-is ever gathered in one task, and the number of rounds grows with the
+Every round is a few min-aggregates and joins keyed by node and a salt, so no
+component is ever gathered in one task, and the number of rounds grows with the
 logarithm of the graph size rather than its diameter.  Each round's edges
 are checkpointed to the shared checkpoint folder, which cuts the lineage and
 lets a lost executor recompute only the current round.
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventscope.operators.skew import join_spread
+
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     return (
@@ -36,8 +38,7 @@ def _large_star(e: DataFrame) -> DataFrame:
         "u", F.least("u", "mv").alias("m")
     )
     return (
-        both.join(smallest, "u")
-        .where(F.col("v") > F.col("u"))
+        join_spread(both.where(F.col("v") > F.col("u")), smallest, "u", "v")
         .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         .distinct()
     )
@@ -45,34 +46,36 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
-    smallest = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    smallest = e.groupBy("hi").agg(F.min("lo").alias("m"))
     neighbours = (
-        e.join(smallest, e["hi"] == smallest["u"])
+        join_spread(e, smallest, "hi", "lo")
         .where(F.col("lo") != F.col("m"))
         .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     )
-    centres = smallest.select(F.col("u").alias("hi"), F.col("m").alias("lo"))
+    centres = smallest.select("hi", F.col("m").alias("lo"))
     return neighbours.unionByName(centres).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _content(e: DataFrame) -> tuple:
+    """Count and hash sum of the (distinct) edges: equal for equal edge sets."""
+    return tuple(
+        e.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+    )
 
 
-def connected_components(
-    edges: DataFrame, src: str, dst: str, max_rounds: int = 64
-) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``(node, component)`` for every node named by an edge, where
     ``component`` is the smallest node reachable from it.  Self-loops count
-    as nodes with no link; repeated edges change nothing."""
+    as nodes with no link; repeated edges change nothing.  Rounds go on until
+    one changes nothing."""
     e = _canonical(edges, src, dst).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        if _same(e, nxt):
+    before = _content(e)
+    while True:
+        e = _small_star(_large_star(e)).checkpoint()
+        after = _content(e)
+        if after == before:
             break
-        e = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        before = after
     nodes = (
         edges.select(F.col(src).alias("node"))
         .unionByName(edges.select(F.col(dst).alias("node")))
