@@ -20,14 +20,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _elapsed(start: Column, end: Column) -> Column:
+    """``end - start`` as an interval of seconds.  Unlike ``timestamp_diff``, which
+    first places zone-free times in the session's zone, this never skips or
+    repeats the hour of a clock change."""
+    return (end - start).cast("interval second")
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since the epoch, the fraction cut off (times after 1970)."""
-    return F.timestamp_diff("SECOND", epoch(), _col(ts))
+    return _elapsed(epoch(), _col(ts)).cast("long")
 
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since the epoch."""
-    return F.timestamp_diff("MICROSECOND", epoch(), _col(ts))
+    return (_elapsed(epoch(), _col(ts)).cast("decimal(20,6)") * 1_000_000).cast("long")
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
@@ -40,30 +47,20 @@ def from_epoch_micros(micros: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", _col(micros), epoch())
 
 
-def cut_to_second(ts: Column | str) -> Column:
-    """The timestamp with its fraction of a second removed."""
-    return from_epoch_seconds(epoch_seconds(ts))
-
-
 def truncate(ts: Column | str, unit_seconds: int) -> Column:
     """Start of the ``unit_seconds``-long slot holding ``ts`` (minute: 60, hour: 3600)."""
     secs = epoch_seconds(ts)
     return from_epoch_seconds(F.floor(secs / F.lit(unit_seconds)) * F.lit(unit_seconds))
 
 
-def offset_seconds(event_ts: Column | str, anchor_ts: Column | str) -> Column:
-    """Signed offset of an event from its anchor, both first cut to whole seconds."""
-    return epoch_seconds(event_ts) - epoch_seconds(anchor_ts)
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds, with the fraction (a double)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+    return _elapsed(_col(start), _col(end)).cast("decimal(20,6)").cast("double")
 
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in whole elapsed seconds, the way SQL's TIMESTAMPDIFF counts."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    return _elapsed(_col(start), _col(end)).cast("long")
 
 
 @dataclass(frozen=True)

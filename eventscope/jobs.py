@@ -233,8 +233,14 @@ def device_connection_flaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: The status log was kept up to this time; offline intervals still open then end there.
+STATUS_LOG_END = "2026-03-09 00:00:00"
+
+
 def device_daily_offline_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dev.device_daily_offline_seconds(read_table(spark, tables_dir, "connectivity"))
+    return dev.device_daily_offline_seconds(
+        read_table(spark, tables_dir, "connectivity"), STATUS_LOG_END
+    )
 
 
 def reconnect_first_ok_poll(spark: SparkSession, tables_dir: str) -> DataFrame:

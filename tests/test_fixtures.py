@@ -131,25 +131,25 @@ def chat_tables(spark):
 
     messages = spark.createDataFrame(
         [
-            msg(1, 59528555, "Customer iOS", "PICKING_UP", "2019-08-19 08:01:47"),
-            msg(1, 59528555, "Customer iOS", "PICKING_UP", "2019-08-19 08:01:47"),
-            msg(2, 59528555, "Courier iOS", "ARRIVING", "2019-08-19 08:01:04"),
-            msg(3, 59528555, "Customer iOS", "PICKING_UP", "2019-08-19 08:00:04"),
-            msg(4, 59528038, "Courier Android", "ADDRESS_DELIVERY", "2019-08-19 07:59:33"),
-            msg(5, 1, "Courier iOS", "PICKING_UP", "2019-08-19 09:00:00"),
-            msg(6, 1, "Customer Android", "ARRIVING", "2019-08-19 09:00:30"),
-            msg(7, 2, "Courier iOS", "PICKING_UP", "2019-08-19 10:00:00"),
-            msg(8, 2, "Customer iOS", "ARRIVING", "2019-08-19 10:00:00"),
-            msg(9, 3, "Support Web", "ARRIVING", "2019-08-19 11:00:00"),
-            msg(10, 4, "Customer iOS", "ARRIVING", "2019-08-19 12:00:00"),
-            msg(11, 5, "courier ios", "ARRIVING", "2019-08-19 12:00:00"),
-            msg(12, None, "Courier iOS", "ARRIVING", "2019-08-19 12:00:00"),
-            msg(13, 5, "Customer iOS", "ARRIVING", None),
+            msg(1, 880123, "Customer Android", "EN_ROUTE", "2031-03-05 14:20:30"),
+            msg(1, 880123, "Customer Android", "EN_ROUTE", "2031-03-05 14:20:30"),
+            msg(2, 880123, "Courier iOS", "AT_PICKUP", "2031-03-05 14:18:05"),
+            msg(3, 880123, "Customer Android", "AT_PICKUP", "2031-03-05 14:16:50"),
+            msg(4, 880777, "Courier iOS", "AT_DOORSTEP", "2031-03-05 19:45:12"),
+            msg(5, 1, "Courier iOS", "PICKED_UP", "2031-03-05 09:00:00"),
+            msg(6, 1, "Customer Android", "AT_DOORSTEP", "2031-03-05 09:00:30"),
+            msg(7, 2, "Courier iOS", "PICKED_UP", "2031-03-05 10:00:00"),
+            msg(8, 2, "Customer iOS", "AT_DOORSTEP", "2031-03-05 10:00:00"),
+            msg(9, 3, "Support Web", "AT_DOORSTEP", "2031-03-05 11:00:00"),
+            msg(10, 4, "Customer iOS", "AT_DOORSTEP", "2031-03-05 12:00:00"),
+            msg(11, 5, "courier ios", "AT_DOORSTEP", "2031-03-05 12:00:00"),
+            msg(12, None, "Courier iOS", "AT_DOORSTEP", "2031-03-05 12:00:00"),
+            msg(13, 5, "Customer iOS", "AT_DOORSTEP", None),
         ],
         CHAT_MESSAGES,
     )
     cities = spark.createDataFrame(
-        [(59528555, "64100"), (59528038, "64101"), (1, "AAA"), (2, "AAA"), (3, "BBB"), (5, "ccc")],
+        [(880123, "QDX"), (880777, "ZRB"), (1, "AAA"), (2, "AAA"), (3, "BBB"), (5, "ccc")],
         ORDER_CITIES,
     )
     return messages, cities
@@ -158,20 +158,20 @@ def chat_tables(spark):
 def test_conversation_summary_fixture(chat_tables):
     messages, cities = chat_tables
     got = {r.order_id: r for r in chat.conversation_summary(messages, cities).collect()}
-    assert set(got) == {1, 2, 3, 5, 59528038, 59528555}
-    r = got[59528555]
+    assert set(got) == {1, 2, 3, 5, 880123, 880777}
+    r = got[880123]
     assert (r.first_courier_message, r.first_customer_message) == (
-        ts("2019-08-19 08:01:04"), ts("2019-08-19 08:00:04"))
+        ts("2031-03-05 14:18:05"), ts("2031-03-05 14:16:50"))
     assert (r.num_messages_courier, r.num_messages_customer) == (1, 2)
-    assert (r.first_message_by, r.first_responsetime_delay_seconds) == ("Customer", 60)
-    assert (r.last_message_time, r.last_message_order_stage) == (ts("2019-08-19 08:01:47"), "PICKING_UP")
+    assert (r.first_message_by, r.first_responsetime_delay_seconds) == ("Customer", 75)
+    assert (r.last_message_time, r.last_message_order_stage) == (ts("2031-03-05 14:20:30"), "EN_ROUTE")
     assert (got[1].first_message_by, got[1].first_responsetime_delay_seconds) == ("Courier", 30)
-    assert (got[1].last_message_order_stage, got[2].last_message_order_stage) == ("ARRIVING", "ARRIVING")
+    assert (got[1].last_message_order_stage, got[2].last_message_order_stage) == ("AT_DOORSTEP", "AT_DOORSTEP")
     assert (got[2].first_message_by, got[2].first_responsetime_delay_seconds) == ("Customer", 0)
     assert got[3].first_message_by is None and got[3].num_messages_courier == 0
-    assert got[3].conversation_started_at == ts("2019-08-19 11:00:00")
-    assert got[59528038].first_message_by == "Courier"
-    assert got[59528038].first_responsetime_delay_seconds is None
+    assert got[3].conversation_started_at == ts("2031-03-05 11:00:00")
+    assert got[880777].first_message_by == "Courier"
+    assert got[880777].first_responsetime_delay_seconds is None
     # Lower-case sender has no role; the message without a time is ignored.
     assert (got[5].num_messages_courier, got[5].num_messages_customer) == (0, 0)
     left = {r.order_id: r.city_code for r in chat.conversation_summary(messages, cities, "left").collect()}
@@ -183,42 +183,42 @@ def test_legacy_conversation_quirks(chat_tables):
     got = {r.order_id: r for r in chat.legacy_conversation_summary(messages, cities).collect()}
     # A courier-only chat is credited to the customer; the delay is never positive;
     # the stage is the alphabetical maximum; the repeated message counts twice.
-    assert got[59528038].first_message_by == "Customer"
-    assert got[59528555].first_responsetime_delay_seconds == 0
-    assert got[1].last_message_order_stage == "PICKING_UP"
-    assert got[59528555].num_messages_customer == 3
+    assert got[880777].first_message_by == "Customer"
+    assert got[880123].first_responsetime_delay_seconds == 0
+    assert got[1].last_message_order_stage == "PICKED_UP"
+    assert got[880123].num_messages_customer == 3
 
 
 def test_two_message_seed(spark):
-    # Two made-up messages, courier first, 43 s apart.
+    # Two messages made up for this test, courier first, 38 s apart.
     rows = [
-        (None, "Customer iOS", 17071099, 17071099, 16293039, False, 59528555, "PICKING_UP",
-         16293039, ts("2019-08-19 08:01:47")),
-        (None, "Courier iOS", 17071099, 16293039, 17071099, False, 59528555, "ARRIVING",
-         16293039, ts("2019-08-19 08:01:04")),
+        (None, "Customer Web", 501, 501, 902, False, 77, "EN_ROUTE",
+         902, ts("2031-03-06 09:10:50")),
+        (None, "Courier Android", 501, 902, 501, True, 77, "PICKED_UP",
+         902, ts("2031-03-06 09:10:12")),
     ]
     messages = spark.createDataFrame(
         [(i + 1, *r[1:]) for i, r in enumerate(rows)], CHAT_MESSAGES
     )
-    cities = spark.createDataFrame([(59528555, "64100")], ORDER_CITIES)
+    cities = spark.createDataFrame([(77, "QDX")], ORDER_CITIES)
     (r,) = chat.conversation_summary(messages, cities).collect()
-    assert (r.first_message_by, r.first_responsetime_delay_seconds) == ("Courier", 43)
+    assert (r.first_message_by, r.first_responsetime_delay_seconds) == ("Courier", 38)
 
 
 def test_catalog_table_round_trip(spark, tmp_path):
     from eventscope.sinks.tables import create_table, insert_rows, read_table
 
-    # Made-up chat rows, seeded by column list; unlisted columns stay NULL.
+    # Chat rows made up for this test, seeded by column list; unlisted columns stay NULL.
     create_table(spark, "seed_messages", CHAT_MESSAGES, str(tmp_path / "seed"))
     insert_rows(
         spark, "seed_messages", ["message_id", "sender_app_type", "order_id", "message_sent_time"],
-        [(1, "Customer iOS", 7, ts("2019-08-19 08:01:47")), (2, "Courier iOS", 7, ts("2019-08-19 08:01:04"))],
+        [(1, "Customer Web", 7, ts("2031-03-07 21:05:44")), (2, "Courier Android", 7, ts("2031-03-07 21:05:06"))],
     )
     back = read_table(spark, "seed_messages")
     assert back.count() == 2 and back.where("courier_id IS NULL").count() == 2
-    cities = spark.createDataFrame([(7, "64100")], ORDER_CITIES)
+    cities = spark.createDataFrame([(7, "ZRB")], ORDER_CITIES)
     (r,) = chat.conversation_summary(back, cities).collect()
-    assert (r.first_message_by, r.first_responsetime_delay_seconds) == ("Courier", 43)
+    assert (r.first_message_by, r.first_responsetime_delay_seconds) == ("Courier", 38)
     spark.sql("DROP TABLE seed_messages")
 
 
