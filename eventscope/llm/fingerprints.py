@@ -17,12 +17,11 @@ is replaced.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventscope.llm.storage import schema_with
 from eventscope.llm.text_arrays import shingles, slices, words
@@ -64,36 +63,49 @@ def with_fingerprint(df: DataFrame, text: str, output: str = "fingerprint") -> D
     return kept.mapInArrow(add, schema_with(kept, f"`{output}` string"))
 
 
-def _hashes(fingerprint: F.Column) -> F.Column:
-    return F.when(F.length(fingerprint) > 0, F.regexp_extract_all(fingerprint, F.lit("(.{16})")))
+def _hashes(fingerprint: str) -> np.ndarray:
+    return np.frombuffer(bytes.fromhex(fingerprint), ">u8")
 
 
-def _complete_below(hashes: F.Column) -> F.Column:
+def _complete_below(hashes: np.ndarray) -> int:
     """Up to which hash a fingerprint surely holds all of its text's hashes."""
-    limit = F.lit(f"{int(_BELOW):016x}")
-    return F.when(F.size(hashes) < LEAST, F.lit("g")).otherwise(
-        F.greatest(F.element_at(hashes, -1), limit)
-    )
+    return 2**64 - 1 if len(hashes) < LEAST else max(int(hashes[-1]), int(_BELOW))
 
 
-def _alike(a: str, b: str, measure: str) -> F.Column:
-    ha, hb = _hashes(F.col(a)), _hashes(F.col(b))
-    limit = F.least(_complete_below(ha), _complete_below(hb))
-    ha, hb = (F.filter(h, lambda x: x <= limit) for h in (ha, hb))
-    both = F.size(F.array_intersect(ha, hb))
-    of = F.size(ha) + F.size(hb) - both if measure == "union" else F.size(ha)
-    return (
-        F.when(F.col(a) == F.col(b), F.lit(1.0))
-        .when((F.length(a) == 0) | (F.length(b) == 0), F.lit(0.0))
-        .otherwise(F.coalesce(both / F.nullif(of, F.lit(0)), F.lit(0.0)))
-    )
+def _shared(a: str, b: str) -> tuple[int, int, int]:
+    """The hashes of each fingerprint, and of both, that can be compared."""
+    ha, hb = _hashes(a), _hashes(b)
+    limit = np.uint64(min(_complete_below(ha), _complete_below(hb)))
+    ha, hb = ha[ha <= limit], hb[hb <= limit]
+    return len(ha), len(hb), len(np.intersect1d(ha, hb, assume_unique=True))
 
 
-def likeness(a: str, b: str) -> F.Column:
-    """Estimated Jaccard similarity of the texts of two fingerprint columns."""
-    return _alike(a, b, "union")
+def likeness(a: str, b: str) -> float:
+    """Estimated Jaccard similarity of the texts of two fingerprints."""
+    if a == b:
+        return 1.0
+    n, m, both = _shared(a, b)
+    return both / max(n + m - both, 1)
 
 
-def containment(a: str, b: str) -> F.Column:
+def containment(a: str, b: str) -> float:
     """Estimated share of the first text's shingles that the second has too."""
-    return _alike(a, b, "first")
+    if a == b:
+        return 1.0
+    n, _, both = _shared(a, b)
+    return both / max(n, 1)
+
+
+def with_comparison(
+    df: DataFrame, a: str, b: str, output: str, measure: Callable[[str, str], float] = likeness
+) -> DataFrame:
+    """``df`` with the measure of its fingerprint columns ``a`` and ``b``."""
+    kept = df.drop(output)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column(a).to_pylist(), batch.column(b).to_pylist())
+            values = pa.array([measure(x or "", y or "") for x, y in pairs], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, output])
+
+    return kept.mapInArrow(add, schema_with(kept, f"`{output}` double"))
