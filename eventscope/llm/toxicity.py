@@ -115,13 +115,15 @@ def train(
         values.append((count / (size[keys // BUCKETS] + PRIOR_GRAMS)).astype(np.float32))
         start += part.num_rows
     row, column, value = map(np.concatenate, (rows, columns, values))
+    del rows, columns, values
     frequent = np.bincount(column, minlength=BUCKETS) >= max(3, MIN_SHARE * len(toxic))
     row, column, value = (x[frequent[column]] for x in (row, column, value))
     seen = np.flatnonzero(frequent)
-    column = np.searchsorted(seen, column)
+    column = np.searchsorted(seen, column).astype(np.int32)
     by_column = np.argsort(column, kind="stable")
     row_c, value_c = row[by_column], value[by_column]
     column_starts = np.searchsorted(column[by_column], np.arange(len(seen)))
+    del by_column
     has_grams, row_starts = np.unique(row, return_index=True)
 
     rng = np.random.default_rng(seed)
