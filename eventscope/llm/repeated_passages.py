@@ -13,7 +13,9 @@ suffixes at sampled places are named and grouped:
 2. Strings with the same sample form a run.  Runs whose sample occurs once hold no
    repeats.  Runs whose whole text occurs again are repeats throughout.
 3. Only runs that share a sample but differ in text, as at the edges of a copied
-   passage, have their strings compared one by one.
+   passage, are looked into.  Their strings go in blocks by distance from the
+   sample.  All strings of a block hold the same core, so a block whose core
+   occurs once has no repeats; in the others, strings are compared one by one.
 
 Strings are compared by 64-bit hashes.  Texts are UTF-8 bytes; a null text is
 empty.  Texts shorter than ``LENGTH`` are kept whole.  Ids must be unique.
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 
 from eventscope.llm.storage import stored
 from eventscope.llm.text_arrays import mix, range_hashes, slices, utf8
+from eventscope.operators.skew import join_spread
 
 LENGTH = 400
 
@@ -51,11 +54,12 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def sampled_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings with the same sample: the text each is in, its
-    first and last string, the hash of the sample, and that of the run's text."""
+    first and last string, how far the sample is from the first, the hash of the
+    sample, and that of the run's text."""
     data, offsets = utf8(texts)
     half = length // 2
     if len(data) < length:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.empty(0, t) for t in [np.int64] * 4 + [np.uint64] * 2)
     place = np.arange(len(data) - half + 1)
     grams = range_hashes(data, place, place + half)
     keyed = (grams >> _PLACE_BITS << _PLACE_BITS) | place.astype(np.uint64)
@@ -68,73 +72,98 @@ def sampled_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(change & valid)
     ends = np.append(np.flatnonzero(change | ~valid), len(sample))
     last = ends[np.searchsorted(ends, first, side="right")] - 1
-    shift = (sample[first] - first).astype(np.uint64)
-    run = mix(range_hashes(data, first, last + length) ^ mix(shift))
+    shift = sample[first] - first
+    run = mix(range_hashes(data, first, last + length) ^ mix(shift.astype(np.uint64)))
     begin = offsets[:-1][owner[first]]
-    return owner[first], first - begin, last - begin, grams[sample[first]], run
+    return owner[first], first - begin, last - begin, shift, grams[sample[first]], run
 
 
 def _runs(documents: DataFrame, length: int) -> DataFrame:
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text")):
-            owner, first, last, sample, run = sampled_runs(part.column("text"), length)
+            owner, first, last, shift, sample, run = sampled_runs(part.column("text"), length)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").take(pa.array(owner)),
                     pa.array(first.astype(np.int32)),
                     pa.array(last.astype(np.int32)),
+                    pa.array(shift.astype(np.int32)),
                     pa.array(sample.view(np.int64)),
                     pa.array(run.view(np.int64)),
                 ],
-                ["doc_id", "first", "last", "sample", "run"],
+                ["doc_id", "first", "last", "shift", "sample", "run"],
             )
 
-    return documents.mapInArrow(sampled, "doc_id long, first int, last int, sample long, run long")
+    return documents.mapInArrow(
+        sampled, "doc_id long, first int, last int, shift int, sample long, run long"
+    )
 
 
-def _strings(runs: DataFrame, documents: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``first``, ``string`` (a hash) of every string of the runs."""
+def _blocks(runs: DataFrame, documents: DataFrame, length: int) -> DataFrame:
+    """The strings of the runs in blocks: ``doc_id``, ``first`` (where the block's
+    first string starts), ``core`` (a hash of what all strings of such a block
+    share) and ``strings`` (their hashes)."""
+    size = max(1, length // 8)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text")):
             data, offsets = utf8(part.column("text"))
             spans = part.column("runs")
-            first, last = (spans.flatten().field(c).to_numpy().astype(np.int64) for c in (0, 1))
+            first, last, shift = (spans.flatten().field(c).to_numpy().astype(np.int64) for c in range(3))
             owner = np.repeat(np.arange(part.num_rows), pc.list_value_length(spans).to_numpy())
             count = last - first + 1
             before = np.cumsum(count) - count
-            place = np.arange(count.sum()) - np.repeat(before - first, count)
-            owner = np.repeat(owner, count)
-            start = place + offsets[:-1][owner]
+            start = np.arange(count.sum()) + np.repeat(first + offsets[:-1][owner] - before, count)
+            run = np.repeat(np.arange(len(count)), count)
+            sample = (first + shift + offsets[:-1][owner])[run]
+            block = (sample - start) // size
+            new = np.ones(len(start), bool)
+            new[1:] = (run[1:] != run[:-1]) | (block[1:] != block[:-1])
+            new = np.flatnonzero(new)
+            # from the last start that the block may have to the end of the first one's string
+            begin = sample[new] - block[new] * size
+            core = range_hashes(data, begin, begin - size + 1 + length)
+            owner = owner[run[new]]
+            strings = pa.array(range_hashes(data, start, start + length).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").take(pa.array(owner)),
-                    pa.array(place.astype(np.int32)),
-                    pa.array(range_hashes(data, start, start + length).view(np.int64)),
+                    pa.array((start[new] - offsets[:-1][owner]).astype(np.int32)),
+                    pa.array(mix(core ^ mix(block[new].astype(np.uint64))).view(np.int64)),
+                    pa.ListArray.from_arrays(np.append(new, len(start)).astype(np.int32), strings),
                 ],
-                ["doc_id", "first", "string"],
+                ["doc_id", "first", "core", "strings"],
             )
 
-    grouped = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return documents.join(grouped, "doc_id").mapInArrow(hashed, "doc_id long, first int, string long")
+    grouped = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "shift")).alias("runs"))
+    return documents.join(grouped, "doc_id").mapInArrow(
+        hashed, "doc_id long, first int, core long, strings array<long>"
+    )
 
 
 def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``first``, ``last``: all strings of ``length`` bytes that start
     from ``first`` to ``last`` also start elsewhere."""
     documents = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    runs = stored(_runs(documents, length), "repeated-passages")
+    sampled = stored(_runs(documents, length), "repeated-passages")
+    # most samples occur once, and counting them moves their hashes only
+    twice = sampled.groupBy("sample").count().where("count > 1").select("sample")
+    runs = stored(join_spread(sampled, twice, "sample", "doc_id"), "repeated-passages")
     texts = runs.groupBy("sample", "run").agg(
-        F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "last")).alias("one")
-    )
-    samples = texts.groupBy("sample").agg(F.count("*").alias("kinds"), F.sum("times").alias("all"))
-    repeated = stored(
-        texts.join(samples.where("all > 1"), "sample").select("sample", "run", "times", "kinds", "one"),
-        "repeated-passages",
+        F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "last", "shift")).alias("one")
     )
+    samples = texts.groupBy("sample").agg(F.count("*").alias("kinds"))
+    repeated = stored(join_spread(texts, samples, "sample", "run"), "repeated-passages")
     whole = runs.join(repeated.where("times > 1").select("sample", "run"), ["sample", "run"])
+    blocks = stored(
+        _blocks(repeated.where("kinds > 1").select("one.*"), documents, length), "repeated-passages"
+    )
+    cores = blocks.groupBy("core").count().where("count > 1").select("core")
     strings = stored(
-        _strings(repeated.where("kinds > 1").select("one.*"), documents, length), "repeated-passages"
+        join_spread(blocks, cores, "core", "doc_id")
+        .select("doc_id", "first", F.posexplode("strings").alias("i", "string"))
+        .select("doc_id", (F.col("first") + F.col("i")).alias("first"), "string"),
+        "repeated-passages",
     )
     again = strings.groupBy("string").count().where("count > 1").select("string")
     single = strings.join(again, "string").select("doc_id", "first", F.col("first").alias("last"))
