@@ -6,12 +6,14 @@ weighted five-word shingles are at least 0.8 alike.  Passages are compared by
 
 1. A passage that is alike has at least one shingle of an item, at the place that
    aligns the two.  Each such place gives one window, as long as the item.
-2. Windows and items get fingerprints.  Two fingerprints within ``RADIUS`` bits
-   differ by at most ``BLOCK_RADIUS`` bits in one of ``BLOCKS`` blocks at least, so
-   a join on blocks, with the items' blocks in all variants of so few bits, finds
-   every item within the radius of every window.
-3. Each such pair is verified by its exact weighted Jaccard similarity.  A shingle
-   weighs the less, the more items share it.
+2. Shingles that make up a fifth of an item's weight can't all be missing from a
+   window that is 0.8 alike.  A join on each item's rarest shingles up to that weight
+   finds every such window.
+3. Windows and items get fingerprints.  Pairs whose fingerprints differ in more bits
+   than alike ones do (by five standard deviations) are left out.
+4. Each other pair is verified by its exact weighted Jaccard similarity.
+
+A shingle weighs the less, the more items share it.
 
 Words are runs of letters and digits in lower case.  Everything runs on built-in
 functions.
@@ -23,19 +25,15 @@ best and first place.  Repeated items are reported each.
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventscope.llm.storage import stored
 
 WORDS = 5
 THRESHOLD = 0.8
-RADIUS = 11
-BLOCKS = 4
-BLOCK_BITS = 64 // BLOCKS
-BLOCK_RADIUS = RADIUS // BLOCKS
 #: Up to this many item shingles (16 bytes each) are sent to every executor.
 BROADCAST_SHINGLES = 1_000_000
 
@@ -68,24 +66,11 @@ def _fingerprints(shingles: DataFrame, *key: str) -> DataFrame:
     )
 
 
-def _blocks(df: DataFrame, variants: bool) -> DataFrame:
-    """One row for each block of the fingerprint, and for each variant of it."""
-    mask = (1 << BLOCK_BITS) - 1
-    part = F.array(
-        *(
-            F.struct(
-                F.lit(i).alias("block"),
-                F.shiftrightunsigned("fingerprint", i * BLOCK_BITS).bitwiseAND(F.lit(mask)).alias("bits"),
-            )
-            for i in range(BLOCKS)
-        )
-    )
-    rows = df.withColumn("x", F.explode(part)).select(*df.columns, "x.block", "x.bits")
-    if not variants:
-        return rows
-    flips = [sum(1 << b for b in c) for n in range(BLOCK_RADIUS + 1) for c in combinations(range(BLOCK_BITS), n)]
-    flip = F.explode(F.array(*(F.lit(x).cast("long") for x in flips)))
-    return rows.withColumn("flip", flip).withColumn("bits", F.col("bits").bitwiseXOR(F.col("flip"))).drop("flip")
+def _radius(threshold: float) -> int:
+    """Bits in which the fingerprints of sets that are ``threshold`` alike differ, five
+    standard deviations above the mean."""
+    share = math.acos(2 * threshold / (1 + threshold)) / math.pi
+    return math.ceil(64 * share + 5 * math.sqrt(64 * share * (1 - share)))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -94,12 +79,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = TH
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     # words at the ends of an item are never empty, so that its places are exact
     trimmed = F.regexp_replace("text", r"^[^\p{L}\p{N}]++|[^\p{L}\p{N}]++$", "")
-    items = stored(
-        _with_shingles(
-            benchmark.select("item_id", trimmed.alias("text")).withColumn("item", F.monotonically_increasing_id())
-        ).select("item", "item_id", F.size("shingles").alias("n"), F.posexplode_outer("shingles").alias("at", "shingle")).where("shingle is not null"),
+    wanted = stored(
+        _with_shingles(benchmark.select("item_id", trimmed.alias("text"))).where(F.size("shingles") > 0),
+        "decontamination",
+    )
+    distinct = stored(
+        wanted.groupBy("item_id", "shingles")
+        .agg(F.collect_list(F.struct("item_id")).alias("ids"))
+        .withColumn("item", F.monotonically_increasing_id()),
         "decontamination",
     )
+    items = distinct.select("item", F.size("shingles").alias("n"), F.posexplode("shingles").alias("at", "shingle"))
     weights = items.groupBy("shingle").agg((1 / F.count_distinct("item")).alias("weight"))
     places = items.select("shingle", "at", "n").distinct()
     if places.count() <= BROADCAST_SHINGLES:
@@ -124,36 +114,44 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = TH
         .withColumn("weight", F.coalesce("weight", F.lit(1.0))),
         "decontamination",
     )
-    in_items = items.select("item", "item_id", "shingle").distinct().join(weights, "shingle")
+    in_items = stored(items.select("item", "shingle").distinct().join(weights, "shingle"), "decontamination")
     a = _fingerprints(in_windows, *window)
-    b = _fingerprints(in_items, "item", "item_id")
+    b = _fingerprints(in_items, "item").withColumnsRenamed(
+        {"total": "item_total", "fingerprint": "item_fingerprint"}
+    )
+    rarest = Window.partitionBy("item").orderBy(F.desc("weight"), "shingle")
+    before = F.sum("weight").over(rarest) - F.col("weight")
+    needed = (
+        in_items.withColumn("before", before)
+        .withColumn("all", F.sum("weight").over(Window.partitionBy("item")))
+        .where(F.col("before") <= (1 - threshold + 1e-6) * F.col("all"))
+        .select("item", "shingle")
+    )
     near = (
-        _blocks(a, variants=False)
-        .join(
-            _blocks(b.withColumnsRenamed({"total": "item_total", "fingerprint": "item_fingerprint"})
-                    .withColumn("fingerprint", F.col("item_fingerprint")), variants=True)
-            .withColumnRenamed("fingerprint", "same"),
-            ["block", "bits"],
-        )
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
-        .select(*window, "total", "item", "item_id", "item_total")
+        in_windows.join(needed, "shingle")
+        .select(*window, "item")
         .distinct()
-    )
+        .join(a, window)
+        .join(b, "item")
+        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= _radius(threshold))
+        .select(*window, "total", "item", "item_total")
+    )
     shared = (
-        near.join(in_windows, window)
-        .join(in_items.select("item", "shingle"), ["item", "shingle"])
-        .groupBy(*window, "item", "item_id", "total", "item_total")
+        near.join(in_windows.select(*window, "shingle"), window)
+        .join(in_items, ["item", "shingle"])
+        .groupBy(*window, "total", "item", "item_total")
         .agg(F.sum("weight").alias("both"))
     )
     alike = F.col("both") / (F.col("total") + F.col("item_total") - F.col("both"))
     return (
         shared.withColumn("similarity", F.round(alike, 6))
         .where(F.col("similarity") >= threshold)
-        .groupBy("doc_id", "item", "item_id")
+        .groupBy("doc_id", "item")
         .agg(F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n")).alias("best"))
+        .join(distinct.select("item", F.explode("ids").alias("id")), "item")
         .select(
             "doc_id",
-            "item_id",
+            "id.item_id",
             "best.similarity",
             F.greatest(-F.col("best.before"), F.lit(0)).alias("first_word"),
             (F.col("best.n") + WORDS - 1).alias("n_words"),

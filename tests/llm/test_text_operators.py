@@ -102,6 +102,20 @@ def test_leaks_are_found_with_their_place(documents, spark):
     assert 0.8 <= got[n + 4, 6].similarity < 1
 
 
+def test_edited_items_are_found_as_by_brute_force(documents, spark):
+    items = [prose(60) for _ in range(400)]
+    texts = []
+    for item in items:  # the first words are others, so that no other window is more alike
+        n = rng.randint(1, 8)
+        texts.append(" ".join([*prose(n).upper().split(), *item.split()[n:]]))
+    shingles = lambda text: {tuple(text.lower().split()[i : i + 5]) for i in range(len(text.split()) - 4)}
+    alike = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in zip(items, texts)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(documents(texts), benchmark).collect()}
+    expected = {(i, i) for i, s in enumerate(alike) if s >= 0.8}
+    assert len(expected) > 200 and got == expected
+
+
 def test_known_forms_of_personal_data(documents):
     # Addresses and numbers are made up for this test.
     text = "é😀 a@b.cc x 10.0.0.1, 300.1.1.1 and 4111 1111 1111 1111; +1 (705) 555-0100 4111-1111-1111-1112"
