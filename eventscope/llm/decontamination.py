@@ -13,7 +13,9 @@ weighted five-word shingles are at least 0.8 alike.  Passages are compared by
    than alike ones do (by five standard deviations) are left out.
 4. Each other pair is verified by its exact weighted Jaccard similarity.
 
-A shingle weighs the less, the more items share it.
+A shingle weighs the less, the more item texts share it, but at least half of one
+that is in a single text.  What a window has besides an item's shingles weighs as
+much as that item's average shingle, so an edit counts the same in every item.
 
 Words are runs of letters and digits in lower case.  Everything runs on built-in
 functions.
@@ -52,8 +54,8 @@ def _with_shingles(df: DataFrame) -> DataFrame:
 
 
 def _fingerprints(shingles: DataFrame, *key: str) -> DataFrame:
-    """The SimHash of each key's rows of ``shingle`` and ``weight``, and their
-    total weight."""
+    """The SimHash of each key's rows of ``shingle`` and ``weight``, their
+    number and their total weight."""
     votes = [
         F.sum(F.when(F.col("shingle").bitwiseAND(F.lit(1 << b if b < 63 else -(1 << 63))) != 0, F.col("weight")).otherwise(-F.col("weight"))).alias(f"b{b}")
         for b in range(64)
@@ -61,8 +63,8 @@ def _fingerprints(shingles: DataFrame, *key: str) -> DataFrame:
     bits: Column = F.lit(0).cast("long")
     for b in range(64):
         bits = bits.bitwiseOR(F.when(F.col(f"b{b}") > 0, F.lit(1 << b if b < 63 else -(1 << 63))).otherwise(F.lit(0).cast("long")))
-    return shingles.groupBy(*key).agg(F.sum("weight").alias("total"), *votes).select(
-        *key, "total", bits.alias("fingerprint")
+    return shingles.groupBy(*key).agg(F.count("*").alias("size"), F.sum("weight").alias("total"), *votes).select(
+        *key, "size", "total", bits.alias("fingerprint")
     )
 
 
@@ -84,13 +86,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = TH
         "decontamination",
     )
     distinct = stored(
-        wanted.groupBy("item_id", "shingles")
+        wanted.groupBy("shingles")
         .agg(F.collect_list(F.struct("item_id")).alias("ids"))
         .withColumn("item", F.monotonically_increasing_id()),
         "decontamination",
     )
     items = distinct.select("item", F.size("shingles").alias("n"), F.posexplode("shingles").alias("at", "shingle"))
-    weights = items.groupBy("shingle").agg((1 / F.count_distinct("item")).alias("weight"))
+    weights = items.groupBy("shingle").agg((0.5 + 0.5 / F.count_distinct("item")).alias("weight"))
     places = items.select("shingle", "at", "n").distinct()
     if places.count() <= BROADCAST_SHINGLES:
         places = F.broadcast(places)
@@ -117,7 +119,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = TH
     in_items = stored(items.select("item", "shingle").distinct().join(weights, "shingle"), "decontamination")
     a = _fingerprints(in_windows, *window)
     b = _fingerprints(in_items, "item").withColumnsRenamed(
-        {"total": "item_total", "fingerprint": "item_fingerprint"}
+        {"size": "item_size", "total": "item_total", "fingerprint": "item_fingerprint"}
     )
     rarest = Window.partitionBy("item").orderBy(F.desc("weight"), "shingle")
     before = F.sum("weight").over(rarest) - F.col("weight")
@@ -134,15 +136,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = TH
         .join(a, window)
         .join(b, "item")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= _radius(threshold))
-        .select(*window, "total", "item", "item_total")
+        .select(*window, "size", "item", "item_size", "item_total")
     )
     shared = (
         near.join(in_windows.select(*window, "shingle"), window)
         .join(in_items, ["item", "shingle"])
-        .groupBy(*window, "total", "item", "item_total")
-        .agg(F.sum("weight").alias("both"))
+        .groupBy(*window, "size", "item", "item_size", "item_total")
+        .agg(F.sum("weight").alias("both"), F.count("*").alias("n_both"))
     )
-    alike = F.col("both") / (F.col("total") + F.col("item_total") - F.col("both"))
+    besides = (F.col("size") - F.col("n_both")) * F.col("item_total") / F.col("item_size")
+    alike = F.col("both") / (F.col("item_total") + besides)
     return (
         shared.withColumn("similarity", F.round(alike, 6))
         .where(F.col("similarity") >= threshold)

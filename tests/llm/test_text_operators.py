@@ -116,6 +116,16 @@ def test_edited_items_are_found_as_by_brute_force(documents, spark):
     assert len(expected) > 200 and got == expected
 
 
+def test_repeated_items_and_shared_templates_are_found_edited(documents, spark):
+    item, template = prose(60), prose(30)
+    alike = [f"{template} {prose(30)}" for _ in range(20)]
+    rows = [(i, t) for i, t in enumerate([item, item, item.upper(), *alike])]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+    texts = [edited(item, 1), *(edited(t, 1) for t in alike), f"{template} {prose(30)}"]
+    got = {(r.doc_id, r.item_id) for r in find_leaks(documents(texts), benchmark).collect()}
+    assert got == {(0, 0), (0, 1), (0, 2), *((i + 1, i + 3) for i in range(20))}
+
+
 def test_known_forms_of_personal_data(documents):
     # Addresses and numbers are made up for this test.
     text = "é😀 a@b.cc x 10.0.0.1, 300.1.1.1 and 4111 1111 1111 1111; +1 (705) 555-0100 4111-1111-1111-1112"
