@@ -139,12 +139,14 @@ def _learnt(loose: DataFrame, known: DataFrame) -> DataFrame:
         ),
     )
     around = lambda df: df.withColumn("pattern", F.explode(words)).where("pattern is not null")
-    seeds = around(known).select("pattern", "value", "kind", F.lit(1.0).alias("score"))
-    others = around(loose.withColumn("kind", F.explode(fits))).select(
-        "pattern", "value", "kind", F.lit(0.0).alias("score")
-    )
+    edge = ["pattern", "value", "kind"]
+    seeds = around(known).select(*edge, F.lit(True).alias("seed"))
+    others = around(loose.withColumn("kind", F.explode(fits))).select(*edge, F.lit(False).alias("seed"))
     edges = stored(
-        seeds.unionByName(others).groupBy("pattern", "value", "kind").agg(F.max("score").alias("score")),
+        seeds.unionByName(others)
+        .groupBy(*edge)
+        .agg(F.bool_or("seed").alias("seed"))
+        .withColumn("score", F.col("seed").cast("double")),
         "personal-data",
     )
     for _ in range(ROUNDS):
@@ -158,11 +160,11 @@ def _learnt(loose: DataFrame, known: DataFrame) -> DataFrame:
         )
         edges = stored(
             edges.join(sure, ["value", "kind"], "left").select(
-                "pattern", "value", "kind", F.greatest("score", F.coalesce("sure", F.lit(0.0))).alias("score")
+                *edge, "seed", F.greatest("score", F.coalesce("sure", F.lit(0.0))).alias("score")
             ),
             "personal-data",
         )
-    return edges.where(F.col("score").between(CONFIDENCE, 0.9999999)).select("kind", "value").distinct()
+    return edges.where(~F.col("seed") & (F.col("score") >= CONFIDENCE)).select("kind", "value").distinct()
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:

@@ -152,6 +152,13 @@ def test_context_finds_identifiers_in_other_forms(documents):
     assert got[30].startswith("phone:") and got[31] == ""
 
 
+def test_context_of_very_many_known_identifiers_still_finds_others(documents):
+    # Numbers are made up for this test.
+    texts = [f"please call me +1 705 555 {i:04} now" for i in range(1000)] + ["please call me 705-555-0199 now"]
+    got = {r.doc_id: r.spans for r in personal_data.span_digests(documents(texts)).collect()}
+    assert got[1000] == "phone:15:27"
+
+
 def test_packing_covers_every_token_once(documents):
     texts = [*ODD, *(prose(rng.randint(1, 900)) for _ in range(60)), "<|endoftext|> don't  'S", "ΑΣ Σ İ"]
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
