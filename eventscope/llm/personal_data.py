@@ -60,8 +60,7 @@ def _valid(kind: Column, value: Column) -> Column:
 
 
 def _matches(texts: DataFrame) -> DataFrame:
-    """Every match of every form in each text with its place, and of the loose
-    form also the words around it."""
+    """Every match of every form in each text, with its place and the words around it."""
     text = F.col("text")
     forms = [*_FORMS.items(), ("loose", _LOOSE)]
     each = F.array(
@@ -142,6 +141,8 @@ def _learnt(loose: DataFrame, known: DataFrame) -> DataFrame:
     edge = ["pattern", "value", "kind"]
     seeds = around(known).select(*edge, F.lit(True).alias("seed"))
     others = around(loose.withColumn("kind", F.explode(fits))).select(*edge, F.lit(False).alias("seed"))
+    # a pattern without other strings has nothing to find
+    seeds = seeds.join(others.select("pattern", "kind").distinct(), ["pattern", "kind"], "left_semi").select(*edge, "seed")
     edges = stored(
         seeds.unionByName(others)
         .groupBy(*edge)
@@ -174,11 +175,10 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     base = matches.where((F.col("kind") != "loose") & _valid(F.col("kind"), F.col("value")))
     place = ["doc_id", "start", "end"]
     loose = matches.where("kind = 'loose'")
-    overlaps = loose.alias("l").join(
-        base.select("doc_id", F.col("start").alias("s"), F.col("end").alias("e"), F.col("kind").alias("k")),
-        "doc_id",
+    overlaps = loose.join(
+        base.select("doc_id", F.col("start").alias("s"), F.col("end").alias("e")), "doc_id"
     ).where("s < end and start < e")
-    known = overlaps.select(F.col("k").alias("kind"), "value", "before", "after").distinct()
+    known = base.select("kind", "value", "before", "after").distinct()
     free = loose.join(overlaps.select(*place).distinct(), place, "left_anti")
     learnt = free.drop("kind").join(_learnt(free, known), "value").select("doc_id", "kind", "start", "end")
     first = learnt.groupBy(*place).agg(F.min("kind").alias("kind"))

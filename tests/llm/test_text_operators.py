@@ -159,6 +159,17 @@ def test_context_of_very_many_known_identifiers_still_finds_others(documents):
     assert got[1000] == "phone:15:27"
 
 
+def test_context_of_ordinary_addresses_finds_hidden_ones(documents):
+    # Addresses are made up for this test.
+    texts = [f"{prose(5)} please write to user{i}@example.org {prose(3)}" for i in range(30)]
+    texts += ["please write to jane [at] example.org now", "we met jane [at] example.org then"]
+    texts += ["please write to joe (at) example.org now", "the cat sat (at) home.today again"]
+    got = {r.doc_id: r for r in personal_data.span_digests(documents(texts)).collect()}
+    assert (got[30].spans, got[32].spans, got[33].spans) == ("email:16:37", "email:16:36", "")
+    masked = {r.doc_id: r.text for r in personal_data.redact(documents(texts)).collect()}
+    assert masked[30] == "please write to [EMAIL] now"
+
+
 def test_packing_covers_every_token_once(documents):
     texts = [*ODD, *(prose(rng.randint(1, 900)) for _ in range(60)), "<|endoftext|> don't  'S", "ΑΣ Σ İ"]
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
