@@ -1,12 +1,14 @@
 """Licence texts found by the digest of their canonical form.
 
-Canonical form: lower case, copyright lines dropped, equivalent spellings made
-one, and everything but letters and digits turned into single spaces.  Texts that
+Canonical form: lower case, copyright lines and list markers dropped, equivalent
+spellings made one, and everything but letters and digits turned into single spaces.  Texts that
 differ only in these respects have equal digests, so a join on the digest finds
 them, whatever the size of the corpus or the list.
 
 Two kinds of text are looked up: whole documents (a licence file), and whole
-lines (the notice that names the licence of a work).
+lines (the notice that names the licence of a work).  Whole texts are known with
+and without their title, and without the advice on use that follows the terms.
+The folder ``licence_texts`` has one for each SPDX identifier.
 
 Defined results: a null or empty text has the digest of the empty text and no
 licence.  A document that repeats a notice lists it once.  A null id is kept.
@@ -14,6 +16,9 @@ licence.  A document that repeats a notice lists it once.  A null id is kept.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,12 +88,32 @@ EQUIVALENT = [
 ]
 
 #: every known text has one of these
-_MARK = r"(?i)licen[cs]"
+_MARK = r"(?i)licen[cs]|redistribution and use|permission to use"
+_TITLE = re.compile(r"\A(?:MIT|ISC|BSD [\w-]+(?: Clause)?) License\n+")
+_AFTER_TERMS = re.compile(r"(END OF TERMS AND CONDITIONS).*\Z", re.S)
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Every known licence text and notice with its SPDX identifier."""
+    folder = files("eventscope.llm") / "licence_texts"
+    shipped = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]
+    texts = KNOWN_LICENCES + shipped
+    return texts + [
+        (name, short)
+        for name, text in texts
+        for short in (_TITLE.sub("", text), _AFTER_TERMS.sub(r"\1", text), _AFTER_TERMS.sub("", text))
+        if short != text
+    ]
 
 
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of the text's canonical form."""
-    form = F.regexp_replace(F.lower(text), r"(?m)^[ \t*#/;-]*(copyright *(\(c\)|©|[0-9])|©|\(c\) ).*$", " ")
+    form = F.regexp_replace(
+        F.lower(text),
+        r"(?m)^[ \t*#/;-]*(?:(?:copyright *(?:\(c\)|©|[0-9\[{<])|©|\(c\) ).*|all rights reserved\.?[ \t\r]*)$"
+        r"|^[ \t]*\(?[0-9a-z][.)][ \t]+",
+        " ",
+    )
     for spelling, one in EQUIVALENT:
         form = F.regexp_replace(form, spelling, one)
     return F.sha2(F.trim(F.regexp_replace(form, r"[^\p{L}\p{N}]++", " ")), 256)
@@ -97,7 +122,7 @@ def canonical_digest(text: Column) -> Column:
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """``licence``, ``digest`` of a list of licences."""
     return (
-        spark.createDataFrame(KNOWN_LICENCES if texts is None else texts, "licence string, text string")
+        spark.createDataFrame(known_texts() if texts is None else texts, "licence string, text string")
         .select("licence", canonical_digest(F.col("text")).alias("digest"))
         .groupBy("digest")
         .agg(F.min("licence").alias("licence"))

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from eventscope.llm import packing, personal_data
 from eventscope.llm.decontamination import find_leaks
 from eventscope.llm.fingerprints import containment, likeness, with_comparison, with_fingerprint
-from eventscope.llm.licences import KNOWN_LICENCES, scan_licences
+from eventscope.llm.licences import KNOWN_LICENCES, known_texts, scan_licences
 from eventscope.llm.main_text import extract_main_text, main_text
 from eventscope.llm.near_duplicates import near_duplicate_classes
 from eventscope.llm.repeated_passages import remove_repeats
@@ -270,3 +270,16 @@ def test_licence_texts_and_notices(documents):
     assert got[n].licence == "MIT" and got[n + 1].licence is None
     assert got[n + 1].notices == ["MIT"] and got[n + 2].notices == got[0].notices == []
     assert all(re.search("(?i)licen[cs]", text) for _, text in KNOWN_LICENCES)
+
+
+def test_whole_texts_of_common_licences(documents):
+    known = known_texts()
+    texts = [text.replace("\n", "\r\n") for _, text in known]
+    bsd = next(text for name, text in known if name == "BSD-3-Clause")
+    listed = re.sub(r"(?m)^ *[123]\. ", "* ", bsd[bsd.index("Redistribution") :])
+    apache = next(text for name, text in known if name == "Apache-2.0" and "APPENDIX" in text)
+    texts += ["Copyright (c) 2031, Nobody\nAll rights reserved.\n\n" + listed]
+    texts += [apache.replace("Copyright [yyyy] [name of copyright owner]", "Copyright 2031 Nobody")]
+    got = {r.doc_id: r.licence for r in scan_licences(documents(texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [*(name for name, _ in known), "BSD-3-Clause", "Apache-2.0"]
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "CC0-1.0"} <= set(got.values())
