@@ -4,8 +4,9 @@ Every block of a page has a density: its characters for each tag in it, lowered
 the more of them are links (Sun, Song and Liao, 2011).  Blocks that are named as
 page furniture (menus, footers, adverts, forms, reader comments and the like) go
 first.  Of the rest, the subtree whose children have the largest sum of densities
-is the article.  Around it, blocks stay that are at least as dense as the
-thinnest block on the way from the article to the page's body.
+is the heart of the article.  Around it stay all of an enclosing ``article``,
+headings, and blocks of prose that are not mostly links; outside an ``article`` or
+``main``, only headings and other sections.
 
 The text keeps every block of the article: character references decoded, white
 space inside a block turned into single spaces, blocks joined by an empty line.
@@ -47,6 +48,10 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt "
     "ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ARTICLE = frozenset(("article", "main"))
+_SECTIONS = _ARTICLE | {"section"}
+_PROSE = _HEADINGS | _SECTIONS | frozenset("p pre blockquote ul ol dl table figure".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: a start tag of the key ends an open element of the value
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
@@ -56,10 +61,11 @@ _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 
 class _Block:
     __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "gone",
-                 "density", "total")
+                 "prose", "density", "total")
 
     def __init__(self, tag: str, parent: _Block | None, gone: bool) -> None:
         self.tag, self.parent, self.gone = tag, parent, gone
+        self.prose = tag in _PROSE
         self.parts: list[str | _Block] = []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
@@ -130,6 +136,7 @@ def _measure(blocks: list[_Block]) -> None:
         if b.parent and not b.gone:
             for field in ("chars", "tags", "link_chars", "link_tags"):
                 setattr(b.parent, field, getattr(b.parent, field) + getattr(b, field))
+            b.parent.prose |= b.prose
     body = blocks[0]
     link_share = body.link_chars / max(body.chars, 1)
     for b in reversed(blocks):
@@ -172,6 +179,16 @@ def _text(chosen: list[_Block]) -> str:
     return "\n\n".join(out)
 
 
+def _belongs(block: _Block, marked: bool) -> bool:
+    """Whether a block beside the article's heart is part of the article; ``marked``
+    if the heart is in an ``article`` or ``main`` that the block is not in."""
+    if block.tag in _HEADINGS:
+        return True
+    if 2 * block.link_chars > block.chars:
+        return False
+    return block.tag in _SECTIONS if marked else block.prose
+
+
 def main_text(page: str | None) -> str:
     """The article of one page."""
     blocks = _blocks(page or "")
@@ -179,19 +196,17 @@ def main_text(page: str | None) -> str:
     best = max((b for b in blocks if not b.gone), key=lambda b: b.total)
     if best.parent is None:
         return _text([best])
-    path, node = [], best
-    while node:
-        path.append(node)
-        node = node.parent
-    threshold = min(b.density for b in path)
-    inside = set(map(id, path))
-    kept = [
-        b for b in blocks
-        if b is best
-        or not b.gone and b.parent and id(b.parent) in inside and b.parent is not best
-        and id(b) not in inside and b.density >= threshold and b.parent.tag != "body"
-    ]
-    return _text(kept)
+    node, marked = best, best.tag in _ARTICLE
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    last_article = max((i for i, b in enumerate(around) if b.tag == "article"), default=0)
+    for i, parent in enumerate(around[1:], 1):
+        for b in parent.parts if i > last_article else ():
+            if isinstance(b, _Block) and b is not node and not _belongs(b, marked):
+                b.gone = True
+        node, marked = parent, marked or parent.tag in _ARTICLE
+    return _text([node])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

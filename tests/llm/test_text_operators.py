@@ -209,6 +209,16 @@ def test_main_text_keeps_the_article_only(spark):
     assert rows[1].n_chars == len(expected) and rows[2].text == ""
 
 
+def test_main_text_keeps_every_section():
+    long, menu = "Some words of a longer section. " * 12, "<nav><a href=/>Home</a></nav>"
+    sections = f"<h1>T</h1><section><h2>A</h2><p>{long}<p>{long}</section><section><h2>B</h2><p>Short.</section>"
+    divs = f"<div><h1>T</h1></div><div><h2>A</h2><p>{long}<p>{long}</div><div><h2>B</h2><p>Short.</div>"
+    expected = f"T\n\nA\n\n{long.strip()}\n\n{long.strip()}\n\nB\n\nShort."
+    for body in (sections, divs):
+        for page in (body, f"<div>{body}</div>", f"<article>{body}</article>", f"<main>{body}</main>"):
+            assert main_text(f"<body>{menu}{page}<footer>x</footer>") == expected
+
+
 def test_captures_survive_a_round_trip(spark, tmp_path):
     payloads = ["<p>é\r\n\r\nWARC/1.1\r\n</p>", "", None, "same", "same", "x" * 100_000]
     rows = [(i, f"http://a.example/{i} b", p) for i, p in enumerate(payloads)]
