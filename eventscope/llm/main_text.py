@@ -44,6 +44,8 @@ _FURNITURE_NAMES = frozenset(
     "notice pagination popup promo related share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: names that parts of an article have too; there they count only for lists of links
+_SHARED_NAMES = frozenset("header notice related social".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt "
     "ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -61,10 +63,11 @@ _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 
 class _Block:
     __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "gone",
-                 "prose", "density", "total")
+                 "names", "prose", "density", "total")
 
     def __init__(self, tag: str, parent: _Block | None, gone: bool) -> None:
         self.tag, self.parent, self.gone = tag, parent, gone
+        self.names: frozenset[str] = frozenset()
         self.prose = tag in _PROSE
         self.parts: list[str | _Block] = []
         self.chars = self.link_chars = self.link_tags = 0
@@ -72,13 +75,51 @@ class _Block:
         self.density = self.total = 0.0
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in _FURNITURE_TAGS:
-        return True
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
+def _furniture_names(tag: str, attributes: str) -> frozenset[str]:
+    if tag in _HEADINGS or tag in ("html", "body", "article", "main") or "=" not in attributes:
+        return frozenset()
     names = " ".join(a or b or c for a, b, c in _NAME.findall(attributes)).lower()
-    return not _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return _FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", names))
+
+
+def _in_article(block: _Block | None) -> bool:
+    while block and block.tag not in _ARTICLE:
+        block = block.parent
+    return block is not None
+
+
+def _drop_named(blocks: list[_Block]) -> None:
+    """Mark the blocks that are furniture by name.  A name says nothing on a page where
+    its blocks hold most of the unlinked text, unless an article is outside them."""
+    if not any(b.names for b in blocks):
+        return
+    plain = {id(b): 0 if b.gone else b.chars - b.link_chars for b in blocks}
+    links = {id(b): b.link_chars for b in blocks}
+    articles = {id(b): b.tag in _ARTICLE and not b.gone for b in blocks}
+    for b in reversed(blocks[1:]):
+        links[id(b.parent)] += links[id(b)]
+        plain[id(b.parent)] += plain[id(b)]
+        articles[id(b.parent)] += articles[id(b)]
+    for b in blocks:
+        if b.names & _SHARED_NAMES and plain[id(b)] >= links[id(b)] and _in_article(b):
+            b.names -= _SHARED_NAMES
+    void = set()
+    for name in frozenset().union(*(b.names for b in blocks)):
+        under, held, inside, above = set(), 0, 0, set()
+        for b in blocks:
+            if b.parent and id(b.parent) in under:
+                under.add(id(b))
+            elif name in b.names:
+                under.add(id(b))
+                held += plain[id(b)]
+                inside += articles[id(b)]
+                while b := b.parent:
+                    if b.tag in _ARTICLE:
+                        above.add(id(b))
+        if 2 * held > plain[id(blocks[0])] and articles[id(blocks[0])] <= inside + len(above):
+            void.add(name)
+    for b in blocks[1:]:
+        b.gone = b.gone or b.parent.gone or not b.names <= void
 
 
 def _blocks(page: str) -> list[_Block]:
@@ -123,7 +164,8 @@ def _blocks(page: str) -> list[_Block]:
             elif here.tag in _ENDS.get(tag, ()):
                 here = here.parent
             links = 0
-            child = _Block(tag, here, here.gone or _is_furniture(tag, m[4] or ""))
+            child = _Block(tag, here, here.gone or tag in _FURNITURE_TAGS and not (tag == "header" and _in_article(here)))
+            child.names = _furniture_names(tag, m[4] or "")
             here.parts.append(child)
             blocks.append(child)
             here = child
@@ -192,6 +234,7 @@ def _belongs(block: _Block, marked: bool) -> bool:
 def main_text(page: str | None) -> str:
     """The article of one page."""
     blocks = _blocks(page or "")
+    _drop_named(blocks)
     _measure(blocks)
     best = max((b for b in blocks if not b.gone), key=lambda b: b.total)
     if best.parent is None:

@@ -219,6 +219,18 @@ def test_main_text_keeps_every_section():
             assert main_text(f"<body>{menu}{page}<footer>x</footer>") == expected
 
 
+def test_main_text_keeps_articles_in_blocks_named_like_furniture():
+    text = "Some words of a longer section."
+    widgets = f'<div class="elementor-widget-container"><p>{text}</div>' * 3
+    assert main_text(widgets + '<div class="ad">Buy</div>') == "\n\n".join([text] * 3)
+    page = f'<div class="content no-sidebar"><h2 id="related-work">Related</h2><p>{text}</div><div class="sidebar">x</div>'
+    assert main_text(page).startswith(f"Related\n\n{text}")
+    page = f'<article><header><h1>T</h1></header><p>{text * 9}<section id="related-work"><p>{text}</section></article>'
+    assert main_text(page) == f"T\n\n{text * 9}\n\n{text}"
+    page = f'<main><article><p>{text}</article><div class="comments"><p>{text * 9}</div></main>'
+    assert main_text(page) == text
+
+
 def test_captures_survive_a_round_trip(spark, tmp_path):
     payloads = ["<p>é\r\n\r\nWARC/1.1\r\n</p>", "", None, "same", "same", "x" * 100_000]
     rows = [(i, f"http://a.example/{i} b", p) for i, p in enumerate(payloads)]
