@@ -9,6 +9,7 @@ from eventscope.llm import licences, main_text, packing, personal_data, repeated
 from eventscope.llm.decontamination import find_leaks
 from eventscope.llm.near_duplicates import near_duplicate_classes
 from eventscope.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from eventscope.llm.whitening import fixed_point, whiten
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -60,3 +61,8 @@ def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return repeated_passages.remove_repeats(_table(spark, tables, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    vector = fixed_point(F.col("embedding"), scale=64, offset=1_000_000)
+    return whiten(_table(spark, tables, "embeddings").select("vec_id", vector.alias("vector")))
