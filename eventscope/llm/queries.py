@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventscope.llm import licences, main_text, packing, personal_data, repeated_passages
 from eventscope.llm.decontamination import find_leaks
 from eventscope.llm.near_duplicates import near_duplicate_classes
+from eventscope.llm.nearest_vectors import nearest_vectors
 from eventscope.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from eventscope.llm.whitening import fixed_point, whiten
 
@@ -66,3 +67,10 @@ def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     vector = fixed_point(F.col("embedding"), scale=64, offset=1_000_000)
     return whiten(_table(spark, tables, "embeddings").select("vec_id", vector.alias("vector")))
+
+
+def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    embeddings = _table(spark, tables, "embeddings")
+    query = F.col("vec_id") % 20 == 0
+    return nearest_vectors(embeddings.select("vec_id", F.col("embedding").alias("vector"), query.alias("query")), k=20)
