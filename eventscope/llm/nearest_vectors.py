@@ -32,6 +32,8 @@ TABLES = 4
 ROUNDS = 3
 #: Rows, and queries, that one task compares at a time; buckets with more are cut up.
 BLOCK_ROWS = 4096
+#: Blocks of each table at least, so that few rows are dealt over many tasks as well.
+LEAST_BLOCKS = 16
 #: Rows that a bucket should hold at most on average; more rows get longer bucket names.
 BUCKET_ROWS = 65536
 #: Queries whose true neighbours are looked up to choose the number of buckets.
@@ -157,7 +159,7 @@ def _search(vectors: DataFrame, index: CrossPolytopes, n: int, k: int) -> DataFr
     Buckets are dealt over blocks.  A row goes to its block in each table, a query to
     all blocks with buckets it looks into.  Blocks with too many rows or queries are
     cut into parts, and all parts of rows meet all parts of queries."""
-    blocks = -(-n // BLOCK_ROWS)
+    blocks = max(-(-n // BLOCK_ROWS), LEAST_BLOCKS)
     tables = range(len(index.signs))
 
     def visits(batch: pa.RecordBatch) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray, np.ndarray]]:
