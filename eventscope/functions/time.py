@@ -63,6 +63,15 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     return _elapsed(_col(start), _col(end)).cast("long")
 
 
+def timestamp_text(ts: Column | str, fraction_digits: int = 6) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` with so many digits of the second's fraction, in no zone."""
+    text = _col(ts).cast("string")  # the fraction without its last zeros, if there is one
+    if not fraction_digits:
+        return F.substring(text, 1, 19)
+    fraction = F.rpad(F.substring(text, 21, fraction_digits), fraction_digits, "0")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), fraction)
+
+
 @dataclass(frozen=True)
 class RelativeWindow:
     """A span of seconds relative to an anchor, both ends included.

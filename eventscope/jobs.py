@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventscope.plans import connectivity as conn
+from eventscope.plans import conversation_store as store
 from eventscope.plans import conversations as chat
 from eventscope.plans import devices as dev
 from eventscope.plans import exports as exp
@@ -142,7 +143,14 @@ def chat_vs_connectivity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The roll-up stored in the ``customer_courier_conversations`` table."""
     rollup = chat.conversation_summary(*read_tables(spark, tables_dir, "chat_messages", "order_cities"))
-    return chat.store_conversations(spark, rollup, fresh_dir(spark, "conversations"))
+    return store.fill_conversations(rollup, fresh_dir(spark, "conversations"))
+
+
+def conversations_table_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conversations table built batch by batch, as the messages arrived; returns
+    the log of its merges."""
+    messages, cities = read_tables(spark, tables_dir, "chat_messages", "order_cities")
+    return store.merge_daily_batches(messages, cities, fresh_dir(spark, "conversations"))
 
 
 def conversation_summary_all_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,6 +197,25 @@ def city_chat_kpis_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat.city_chat_kpis_daily(*read_tables(spark, tables_dir, "chat_messages", "order_cities"))
 
 
+def legacy_output_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventscope.plans.reconciliation import legacy_output_reconciliation as differences
+
+    return differences(
+        *read_tables(
+            spark, tables_dir, "dispatch_orders", "polling", "connectivity", "chat_messages",
+            "order_cities",
+        )
+    )
+
+
+def order_incident_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from eventscope.plans.incidents import order_incident_timeline as timeline
+
+    return timeline(
+        *read_tables(spark, tables_dir, "dispatch_orders", "polling", "connectivity", "chat_messages")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Devices
 
@@ -243,6 +270,10 @@ def device_daily_offline_seconds(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def concurrent_offline_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dev.concurrent_offline_hours(read_table(spark, tables_dir, "connectivity"), STATUS_LOG_END)
+
+
 def reconnect_first_ok_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dev.reconnect_first_ok_poll(*read_tables(spark, tables_dir, "polling", "connectivity"))
 
@@ -424,6 +455,21 @@ def blind_dispatch_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+#: The risk model learns from orders created before this time and scores all later ones.
+RISK_SCORE_FROM = "2026-03-07 00:00:00"
+
+
+def blind_dispatch_risk_scoring(
+    spark: SparkSession, tables_dir: str, score_from: str = RISK_SCORE_FROM
+) -> DataFrame:
+    from eventscope.plans.risk_model import blind_dispatch_risk_scoring as scoring
+
+    return scoring(
+        *read_tables(spark, tables_dir, "dispatch_orders", "polling", "connectivity"),
+        score_from, f"{fresh_dir(spark, 'risk-model')}/model",
+    )
+
+
 def device_polling_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dev.device_polling_sessions(read_table(spark, tables_dir, "polling"))
 

@@ -26,8 +26,6 @@ from eventscope.functions.roles import COURIER, CUSTOMER, sender_role
 from eventscope.functions.time import epoch_micros, seconds_between, whole_seconds_between
 from eventscope.operators.dedup import distinct_records
 from eventscope.operators.temporal import asof_join, assign_sessions
-from eventscope.sinks.tables import create_table, insert_select
-from eventscope.sinks.tables import read_table as read_catalog_table
 
 CONVERSATION_COLUMNS = (
     "order_id",
@@ -97,6 +95,12 @@ def conversation_rollup(messages: DataFrame) -> DataFrame:
         F.max(t).alias("last_message_time"),
         F.max_by("order_stage", F.struct(t, F.col("message_id"))).alias("last_message_order_stage"),
     )
+    return with_first_sender(per_order)
+
+
+def with_first_sender(per_order: DataFrame, *more: str) -> DataFrame:
+    """The roll-up's columns from those that are aggregates of messages: adds who wrote
+    first and how long the other side took to answer.  ``more`` columns are kept, too."""
     courier, customer = F.col("first_courier_message"), F.col("first_customer_message")
     first_by = (
         F.when(courier.isNull() & customer.isNull(), F.lit(None).cast("string"))
@@ -117,6 +121,7 @@ def conversation_rollup(messages: DataFrame) -> DataFrame:
         delay.alias("first_responsetime_delay_seconds"),
         "last_message_time",
         "last_message_order_stage",
+        *more,
     )
 
 
@@ -134,16 +139,6 @@ def conversation_summary(
     return attach_city(conversation_rollup(counted_messages(chat_messages)), order_cities, how)
 
 
-def store_conversations(
-    spark: SparkSession, conversations: DataFrame, location: str, name: str = CONVERSATIONS_TABLE
-) -> DataFrame:
-    """Create the conversations table if needed, replace its contents with
-    ``conversations`` and return the table as read back."""
-    create_table(spark, name, CONVERSATIONS_SCHEMA, location)
-    insert_select(conversations, name, overwrite=True)
-    return read_catalog_table(spark, name)
-
-
 def merge_conversations(
     spark: SparkSession,
     table,

@@ -7,7 +7,7 @@ between one hour and three minutes before it, and the last status change
 before that point -- so the label's own window never leaks into them.  The
 model is a Spark ML pipeline (assembler, scaler, logistic regression)
 trained on the earlier orders and scored on the later ones, as it would be
-used: fit on the past, applied to new orders.
+used: fit on the past, saved, and loaded to score new orders.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from eventscope.functions.text import normalised
 from eventscope.plans.connectivity import (
     dispatched_orders,
-    order_connectivity_report,
+    order_poll_health,
     order_poll_pairs,
     status_changes,
     timed_polls,
@@ -71,7 +71,7 @@ def risk_features(
         direction="backward", inclusive=False,
         tie_breakers=["conn_status_creation_time", "id"], name="_st",
     )
-    report = order_connectivity_report(dispatch_orders, polling, connectivity).select(
+    report = order_poll_health(dispatch_orders, polling, connectivity).select(
         "order_id",
         (
             (F.col("polls_before_180s") == 0)
@@ -81,6 +81,8 @@ def risk_features(
     zero = F.lit(0).cast("long")
     feats = known.join(history, "order_id", "left").select(
         "order_id",
+        "device_id",
+        "order_creation_time",
         "_order_sec",
         F.coalesce("hist_polls", zero).cast("double").alias("hist_polls"),
         F.coalesce(F.col("_ok") / F.col("hist_polls"), F.lit(0.0)).alias("hist_ok_share"),
@@ -132,3 +134,35 @@ def blind_dispatch_risk(
         vector_to_array("probability")[1].alias("risk"),
         "prediction",
     )
+
+
+def save_risk_model(features: DataFrame, path: str) -> None:
+    """Train on ``features`` (of :func:`risk_features`) and save the model at ``path``,
+    replacing an earlier one there."""
+    fit_risk_model(features).write().overwrite().save(path)
+
+
+def score_orders(features: DataFrame, path: str) -> DataFrame:
+    """The saved model's ``risk`` for each order of ``features``: the probability that it
+    goes out blind or to an offline device.  ``at_fault`` tells whether it did.
+
+    Each order is scored by its own features and nothing else."""
+    scored = PipelineModel.load(path).transform(features)
+    return scored.select(
+        "order_id",
+        "device_id",
+        "order_creation_time",
+        (F.col("label") == 1).alias("at_fault"),
+        vector_to_array("probability")[1].alias("risk"),
+    )
+
+
+def blind_dispatch_risk_scoring(
+    dispatch_orders: DataFrame, polling: DataFrame, connectivity: DataFrame, score_from: str, path: str
+) -> DataFrame:
+    """Train on the orders created before ``score_from``, save the model at ``path``, and
+    score all later orders with the model as loaded from there."""
+    features = risk_features(dispatch_orders, polling, connectivity).checkpoint()
+    later = F.col("order_creation_time") >= F.lit(score_from).cast("timestamp_ntz")
+    save_risk_model(features.where(~later), path)
+    return score_orders(features.where(later), path)

@@ -1,5 +1,5 @@
 """Hand-built inputs with known answers: window edges, ties, NULLs, missing
-history, and a worked four-message chat example."""
+history, and small chats for each rule of the conversation summary."""
 
 from __future__ import annotations
 
@@ -121,105 +121,81 @@ def test_poll_counts_laws(edge_tables):
 
 
 @pytest.fixture(scope="module")
-def chat_tables(spark):
-    # All messages are made up for this test; messages 1-4 form the worked
-    # example of the conversation roll-up.  Order 1's last stage is not the
-    # alphabetical maximum, order 2 has a tie, order 3 has neither role,
-    # order 4 has no city; message 1 is delivered twice.
-    def msg(mid, order, sender, stage, sent):
-        return (mid, sender, None, None, None, None, order, stage, None, ts(sent))
-
-    messages = spark.createDataFrame(
-        [
-            msg(1, 880123, "Customer Android", "EN_ROUTE", "2031-03-05 14:20:30"),
-            msg(1, 880123, "Customer Android", "EN_ROUTE", "2031-03-05 14:20:30"),
-            msg(2, 880123, "Courier iOS", "AT_PICKUP", "2031-03-05 14:18:05"),
-            msg(3, 880123, "Customer Android", "AT_PICKUP", "2031-03-05 14:16:50"),
-            msg(4, 880777, "Courier iOS", "AT_DOORSTEP", "2031-03-05 19:45:12"),
-            msg(5, 1, "Courier iOS", "PICKED_UP", "2031-03-05 09:00:00"),
-            msg(6, 1, "Customer Android", "AT_DOORSTEP", "2031-03-05 09:00:30"),
-            msg(7, 2, "Courier iOS", "PICKED_UP", "2031-03-05 10:00:00"),
-            msg(8, 2, "Customer iOS", "AT_DOORSTEP", "2031-03-05 10:00:00"),
-            msg(9, 3, "Support Web", "AT_DOORSTEP", "2031-03-05 11:00:00"),
-            msg(10, 4, "Customer iOS", "AT_DOORSTEP", "2031-03-05 12:00:00"),
-            msg(11, 5, "courier ios", "AT_DOORSTEP", "2031-03-05 12:00:00"),
-            msg(12, None, "Courier iOS", "AT_DOORSTEP", "2031-03-05 12:00:00"),
-            msg(13, 5, "Customer iOS", "AT_DOORSTEP", None),
-        ],
-        CHAT_MESSAGES,
-    )
-    cities = spark.createDataFrame(
-        [(880123, "QDX"), (880777, "ZRB"), (1, "AAA"), (2, "AAA"), (3, "BBB"), (5, "ccc")],
-        ORDER_CITIES,
-    )
-    return messages, cities
-
-
-def test_conversation_summary_fixture(chat_tables):
-    messages, cities = chat_tables
-    got = {r.order_id: r for r in chat.conversation_summary(messages, cities).collect()}
-    assert set(got) == {1, 2, 3, 5, 880123, 880777}
-    r = got[880123]
-    assert (r.first_courier_message, r.first_customer_message) == (
-        ts("2031-03-05 14:18:05"), ts("2031-03-05 14:16:50"))
-    assert (r.num_messages_courier, r.num_messages_customer) == (1, 2)
-    assert (r.first_message_by, r.first_responsetime_delay_seconds) == ("Customer", 75)
-    assert (r.last_message_time, r.last_message_order_stage) == (ts("2031-03-05 14:20:30"), "EN_ROUTE")
-    assert (got[1].first_message_by, got[1].first_responsetime_delay_seconds) == ("Courier", 30)
-    assert (got[1].last_message_order_stage, got[2].last_message_order_stage) == ("AT_DOORSTEP", "AT_DOORSTEP")
-    assert (got[2].first_message_by, got[2].first_responsetime_delay_seconds) == ("Customer", 0)
-    assert got[3].first_message_by is None and got[3].num_messages_courier == 0
-    assert got[3].conversation_started_at == ts("2031-03-05 11:00:00")
-    assert got[880777].first_message_by == "Courier"
-    assert got[880777].first_responsetime_delay_seconds is None
-    # Lower-case sender has no role; the message without a time is ignored.
-    assert (got[5].num_messages_courier, got[5].num_messages_customer) == (0, 0)
-    left = {r.order_id: r.city_code for r in chat.conversation_summary(messages, cities, "left").collect()}
-    assert left[4] is None and left[1] == "AAA"
-
-
-def test_legacy_conversation_quirks(chat_tables):
-    messages, cities = chat_tables
-    got = {r.order_id: r for r in chat.legacy_conversation_summary(messages, cities).collect()}
-    # A courier-only chat is credited to the customer; the delay is never positive;
-    # the stage is the alphabetical maximum; the repeated message counts twice.
-    assert got[880777].first_message_by == "Customer"
-    assert got[880123].first_responsetime_delay_seconds == 0
-    assert got[1].last_message_order_stage == "PICKED_UP"
-    assert got[880123].num_messages_customer == 3
-
-
-def test_two_message_seed(spark):
-    # Two messages made up for this test, courier first, 38 s apart.
+def summaries(spark):
+    """Corrected and legacy conversation rows of small chats, one for each rule.  All
+    messages are made up for this test: (order, sender, stage, seconds after nine)."""
+    nine = ts("2032-07-01 09:00:00")
+    sent = [
+        ("late reply", "Courier Web", "B", 0), ("late reply", "Support Web", "A", 5), ("late reply", "Customer iOS", "A", 400),
+        ("courier only", "Courier iOS", "C", 10), ("courier only", "Courier Android", "A", 20),
+        ("customer only", "Customer Android", "D", 7),
+        ("no role", "Support Web", "A", 0), ("no role", "courier ios", "B", 60), ("no role", None, None, 90),
+        ("tie", "Customer iOS", "Z", 30), ("tie", "Courier iOS", "Y", 30),
+        ("no time", "Customer iOS", "A", None), ("no time", "Courier iOS", "A", 1),
+        ("no city", "Customer iOS", "A", 0),
+        (None, "Customer iOS", "A", 0),
+    ]
+    names = list(dict.fromkeys(order for order, *_ in sent if order))
     rows = [
-        (None, "Customer Web", 501, 501, 902, False, 77, "EN_ROUTE",
-         902, ts("2031-03-06 09:10:50")),
-        (None, "Courier Android", 501, 902, 501, True, 77, "PICKED_UP",
-         902, ts("2031-03-06 09:10:12")),
+        (100 + i, sender, None, None, None, None, order and names.index(order), stage, None,
+         None if after is None else nine + dt.timedelta(seconds=after))
+        for i, (order, sender, stage, after) in enumerate(sent)
     ]
-    messages = spark.createDataFrame(
-        [(i + 1, *r[1:]) for i, r in enumerate(rows)], CHAT_MESSAGES
+    messages = spark.createDataFrame([*rows, rows[0]], CHAT_MESSAGES)  # the first one comes twice
+    cities = spark.createDataFrame([(i, name[:3]) for i, name in enumerate(names) if name != "no city"], ORDER_CITIES)
+
+    def told(summary):
+        return {
+            names[r.order_id]: (
+                r.first_message_by, r.first_responsetime_delay_seconds, r.num_messages_courier,
+                r.num_messages_customer, r.last_message_order_stage, r.city_code,
+            )
+            for r in summary.collect()
+        }
+
+    return (
+        told(chat.conversation_summary(messages, cities)),
+        told(chat.legacy_conversation_summary(messages, cities)),
+        told(chat.conversation_summary(messages, cities, "left")),
     )
-    cities = spark.createDataFrame([(77, "QDX")], ORDER_CITIES)
-    (r,) = chat.conversation_summary(messages, cities).collect()
-    assert (r.first_message_by, r.first_responsetime_delay_seconds) == ("Courier", 38)
 
 
-def test_catalog_table_round_trip(spark, tmp_path):
+def test_conversation_rules(summaries):
+    assert summaries[0] == {
+        "late reply": ("Courier", 400, 1, 1, "A", "lat"),
+        "courier only": ("Courier", None, 2, 0, "A", "cou"),
+        "customer only": ("Customer", None, 0, 1, "D", "cus"),
+        "no role": (None, None, 0, 0, None, "no "),
+        "tie": ("Customer", 0, 1, 1, "Y", "tie"),
+        "no time": ("Courier", None, 1, 0, "A", "no "),
+    }
+
+
+def test_orders_without_city_can_be_kept(summaries):
+    assert summaries[2] == {**summaries[0], "no city": ("Customer", None, 0, 1, "A", None)}
+
+
+def test_legacy_conversation_rules(summaries):
+    """Repeats count, a lone courier's chat is the customer's, delays are never positive
+    and the last stage is the greatest text."""
+    assert summaries[1] == {
+        "late reply": ("Courier", 0, 2, 1, "B", "lat"),
+        "courier only": ("Customer", None, 2, 0, "C", "cou"),
+        "customer only": ("Customer", 0, 0, 1, "D", "cus"),
+        "no role": ("Customer", None, 0, 0, "B", "no "),
+        "tie": ("Customer", 0, 1, 1, "Z", "tie"),
+        "no time": ("Customer", None, 1, 1, "A", "no "),
+    }
+
+
+def test_rows_are_appended_by_column_list(spark, tmp_path):
     from eventscope.sinks.tables import create_table, insert_rows, read_table
 
-    # Chat rows made up for this test, seeded by column list; unlisted columns stay NULL.
-    create_table(spark, "seed_messages", CHAT_MESSAGES, str(tmp_path / "seed"))
-    insert_rows(
-        spark, "seed_messages", ["message_id", "sender_app_type", "order_id", "message_sent_time"],
-        [(1, "Customer Web", 7, ts("2031-03-07 21:05:44")), (2, "Courier Android", 7, ts("2031-03-07 21:05:06"))],
-    )
-    back = read_table(spark, "seed_messages")
-    assert back.count() == 2 and back.where("courier_id IS NULL").count() == 2
-    cities = spark.createDataFrame([(7, "ZRB")], ORDER_CITIES)
-    (r,) = chat.conversation_summary(back, cities).collect()
-    assert (r.first_message_by, r.first_responsetime_delay_seconds) == ("Courier", 38)
-    spark.sql("DROP TABLE seed_messages")
+    create_table(spark, "test_cities", ORDER_CITIES, str(tmp_path / "cities"))
+    insert_rows(spark, "test_cities", ["city_code", "order_id"], [("XYZ", 3)])
+    insert_rows(spark, "test_cities", ["order_id"], [(4,), (5,)])
+    assert sorted(map(tuple, read_table(spark, "test_cities").collect())) == [(3, "XYZ"), (4, None), (5, None)]
+    spark.sql("DROP TABLE test_cities")
 
 
 def test_polls_while_offline_keeps_intervals_opening_at_one_instant(spark):
