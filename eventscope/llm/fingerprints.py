@@ -11,13 +11,13 @@ A fingerprint is text: its hashes in ascending order, 16 hex digits each.
 Defined results: null and empty texts, and texts without words, have the empty
 fingerprint.  Two empty fingerprints are alike (1.0), an empty and a filled one
 are not (0.0).  Texts that differ in case, punctuation and white space only have
-equal fingerprints.  Other columns are kept; one called like the output column
-is replaced.
+equal fingerprints.  Other columns are kept; those called like an added column
+are replaced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -48,21 +48,6 @@ def fingerprints(texts: pa.Array) -> list[str]:
     return out
 
 
-def with_fingerprint(df: DataFrame, text: str, output: str = "fingerprint") -> DataFrame:
-    """``df`` with the fingerprint of its column ``text``."""
-    kept = df.drop(output) if output != text else df
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text):
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(fingerprints(part.column(text)), pa.string())],
-                    [*part.schema.names, output],
-                )
-
-    return kept.mapInArrow(add, schema_with(kept, f"`{output}` string"))
-
-
 def _hashes(fingerprint: str) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(fingerprint), ">u8")
 
@@ -96,16 +81,35 @@ def containment(a: str, b: str) -> float:
     return both / max(n, 1)
 
 
-def with_comparison(
-    df: DataFrame, a: str, b: str, output: str, measure: Callable[[str, str], float] = likeness
+def with_fingerprints(
+    df: DataFrame,
+    texts: Mapping[str, str],
+    measures: Mapping[str, tuple[Callable[[str, str], float], str, str]] | None = None,
+    keep_texts: bool = True,
 ) -> DataFrame:
-    """``df`` with the measure of its fingerprint columns ``a`` and ``b``."""
-    kept = df.drop(output)
+    """``df`` with fingerprints of its texts, and measures of them.
+
+    ``texts`` names the text column of each fingerprint column to add, ``measures`` for
+    each further column a function, :func:`likeness` or :func:`containment`, and its two
+    fingerprint columns.  All of it is computed in one pass over the texts, a few
+    megabytes at a time.  Without ``keep_texts`` the texts are left out of the result."""
+    measures = dict(measures or {})
+    gone = {*texts, *measures} | (set() if keep_texts else {*texts.values()})
+    kept = [c for c in df.columns if c not in gone]
+    columns = dict.fromkeys(texts.values())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column(a).to_pylist(), batch.column(b).to_pylist())
-            values = pa.array([measure(x or "", y or "") for x, y in pairs], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, output])
+            for part in slices(batch, *columns):
+                found = {name: fingerprints(part.column(text)) for name, text in texts.items()}
+                values = {
+                    name: [measure(x, y) for x, y in zip(found[a], found[b])] for name, (measure, a, b) in measures.items()
+                }
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in kept), *(pa.array(x, pa.string()) for x in found.values()),
+                     *(pa.array(x, pa.float64()) for x in values.values())],
+                    [*kept, *found, *values],
+                )
 
-    return kept.mapInArrow(add, schema_with(kept, f"`{output}` double"))
+    added = [*(f"`{c}` string" for c in texts), *(f"`{c}` double" for c in measures)]
+    return df.select(*dict.fromkeys([*kept, *columns])).mapInArrow(add, schema_with(df.select(*kept), ", ".join(added)))

@@ -24,11 +24,13 @@ _MULTIPLIERS = np.array(
 _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch with about ``SLICE_BYTES`` of text each."""
+def slices(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch with about ``SLICE_BYTES`` of text in these columns each."""
     if not batch.num_rows:
         return
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    sizes = sum(
+        pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns
+    )
     part = np.cumsum(sizes) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for lo, hi in zip(cuts, cuts[1:]):

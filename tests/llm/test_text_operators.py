@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from eventscope.llm import packing, personal_data
 from eventscope.llm.decontamination import find_leaks
-from eventscope.llm.fingerprints import containment, likeness, with_comparison, with_fingerprint
+from eventscope.llm.fingerprints import containment, likeness, with_fingerprints
 from eventscope.llm.licences import KNOWN_LICENCES, known_texts, scan_licences
 from eventscope.llm.main_text import extract_main_text, main_text
 from eventscope.llm.near_duplicates import near_duplicate_classes
@@ -250,14 +250,16 @@ def test_captures_survive_a_round_trip(spark, tmp_path):
 def test_fingerprints_estimate_likeness(documents):
     a = prose(2000)
     texts = [*ODD, a, a + " " + prose(2000), prose(2000), a.upper()]
-    marked = with_fingerprint(documents(texts), "text")
+    same = {"value": (likeness, "fingerprint", "fingerprint")}
+    marked = with_fingerprints(documents(texts), {"fingerprint": "text"}, same)
     got = {r.doc_id: r.fingerprint for r in marked.collect()}
     n = len(ODD)
     assert got[n] == got[n + 3] and got[0] == got[1] == ""
     pairs = {i: (likeness(got[n], f), containment(got[n], f)) for i, f in got.items()}
     assert pairs[n] == (1.0, 1.0) and pairs[n + 2] == (0.0, 0.0) and pairs[0] == (0.0, 0.0)
-    alike = with_comparison(marked, "fingerprint", "fingerprint", "value").where("value = 1")
-    assert alike.count() == len(texts)
+    assert marked.where("value = 1").count() == len(texts)
+    assert {*marked.columns} == {"doc_id", "text", "score", "value", "fingerprint"}
+    assert with_fingerprints(documents([]), {"fingerprint": "text"}).count() == 0
     assert abs(pairs[n + 1][0] - 0.5) < 0.1 and pairs[n + 1][1] == 1.0
 
 
