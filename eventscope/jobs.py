@@ -8,8 +8,11 @@ wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from eventscope.functions.time import REPORT_PERIODS
 from eventscope.plans import connectivity as conn
 from eventscope.plans import conversation_store as store
 from eventscope.plans import conversations as chat
@@ -425,7 +428,9 @@ def conversation_summary_streaming(spark: SparkSession, tables_dir: str) -> Data
     return _stream_to_table(spark, rows, ["order_id"], "conversations-stream", with_city(cities))
 
 
-def connectivity_report_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
+def connectivity_report_streaming(
+    spark: SparkSession, tables_dir: str, periods: Sequence[int] = REPORT_PERIODS
+) -> DataFrame:
     from eventscope.streaming.jobs import report_envelope, report_refresh
 
     rows = report_envelope(
@@ -438,11 +443,17 @@ def connectivity_report_streaming(spark: SparkSession, tables_dir: str) -> DataF
 
     out = fresh_dir(spark, "report-stream")
     table = UpsertTable(f"{out}/table", ["order_id"])
-    refresh = report_refresh(spark, f"{out}/inputs", table)
+    refresh = report_refresh(spark, f"{out}/inputs", table, periods)
     upsert_stream(rows, table, f"{out}/checkpoint", transform=refresh).awaitTermination()
     return table.read(spark)
 
 
+def connectivity_report_streaming_custom(
+    spark: SparkSession, tables_dir: str, periods: Sequence[int] = CUSTOM_PERIODS
+) -> DataFrame:
+    return connectivity_report_streaming(spark, tables_dir, periods)
+
+
 def chat_contact_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chat.chat_contact_components(read_table(spark, tables_dir, "chat_messages"))
 

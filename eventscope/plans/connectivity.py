@@ -144,6 +144,79 @@ def window_code_counts(pairs: DataFrame, windows: Sequence[RelativeWindow]) -> D
     )
 
 
+#: Windows at least this long, in seconds, are counted from whole hours where they can be.
+WIDE_WINDOW = 2 * 3600
+_HOUR = 3600
+
+
+def wide_window_code_counts(
+    orders: DataFrame, polls: DataFrame, windows: Sequence[RelativeWindow]
+) -> DataFrame:
+    """As :func:`window_code_counts`, for windows of ``WIDE_WINDOW`` and more, without
+    pairing orders with all their polls.
+
+    Polls are first counted per device, hour and codes.  A window takes these counts for
+    the hours it covers, and single polls only for the part hours at its two ends."""
+    distinct = (
+        polls.select("device_id", "id", _POLL_SEC, "status_code", "error_code")
+        .withColumn("_hour", F.floor(F.col(_POLL_SEC) / _HOUR))
+        .repartition("device_id", "_hour")
+        .distinct()
+    )
+    hourly = distinct.groupBy("device_id", "_hour", "status_code", "error_code").agg(F.count(F.lit(1)).alias("_n"))
+    spans = orders.where(F.col(_ORDER_SEC).isNotNull()).select(
+        "order_id", "device_id",
+        F.inline(F.array(*(
+            F.struct(
+                F.lit(w.label).alias("_label"),
+                (F.col(_ORDER_SEC) + w.lo).alias("_from"),
+                (F.col(_ORDER_SEC) + w.hi).alias("_to"),
+            )
+            for w in windows
+        ))),
+    ).withColumns({
+        "_first": F.ceil(F.col("_from") / _HOUR),  # the whole hours from _first up to, not including, _end
+        "_end": F.floor((F.col("_to") + 1) / _HOUR),
+    })
+    whole = spans.select(
+        "order_id", "device_id", "_label", F.explode(F.sequence(F.col("_first"), F.col("_end") - 1)).alias("_hour")
+    ).join(hourly, ["device_id", "_hour"])
+    ends = spans.select(
+        "order_id", "device_id", "_label",
+        F.inline(F.array(
+            F.struct("_from", (F.col("_first") * _HOUR - 1).alias("_to")),
+            F.struct((F.col("_end") * _HOUR).alias("_from"), "_to"),
+        )),
+    ).where("_from <= _to")
+    single = ends.withColumn("_hour", F.floor(F.col("_from") / _HOUR)).join(distinct, ["device_id", "_hour"]).where(
+        F.col(_POLL_SEC).between(F.col("_from"), F.col("_to"))
+    )
+    columns = ["order_id", "_label", "status_code", "error_code", "_n"]
+    counted = whole.select(*columns).unionByName(single.withColumn("_n", F.lit(1).cast("long")).select(*columns))
+    return counted.groupBy("order_id", "status_code", "error_code").agg(
+        *[F.sum(F.when(F.col("_label") == w.label, F.col("_n")).otherwise(0)).alias(f"n_{w.label}") for w in windows]
+    )
+
+
+def all_window_code_counts(
+    orders: DataFrame, polls: DataFrame, windows: Sequence[RelativeWindow]
+) -> DataFrame:
+    """Per order and codes, the polls in each window, whatever the windows' lengths."""
+    wide = [w for w in windows if w.hi - w.lo >= WIDE_WINDOW]
+    near = [w for w in windows if w not in wide]
+    parts = []
+    if near:
+        parts.append(window_code_counts(order_poll_pairs(orders, polls, *_span(near)), near))
+    if wide:
+        parts.append(wide_window_code_counts(orders, polls, wide))
+    if len(parts) == 1:
+        return parts[0]
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return both.groupBy("order_id", "status_code", "error_code").agg(
+        *[F.coalesce(F.sum(f"n_{w.label}"), F.lit(0)).alias(f"n_{w.label}") for w in windows]
+    )
+
+
 def _per_code(codes: Column, field: str, n: str) -> Column:
     """Sorted ``struct(code, n)`` for the distinct non-null values of ``field``
     among ``codes`` entries with a positive count ``n``."""
@@ -221,10 +294,7 @@ def wide_window_metrics(
     orders: DataFrame, polls: DataFrame, windows: Sequence[RelativeWindow]
 ) -> DataFrame:
     """Every prepared order with its nine metrics per window (zero-filled)."""
-    lo, hi = _span(windows)
-    metrics = window_metrics(
-        window_code_counts(order_poll_pairs(orders, polls, lo, hi), windows), windows
-    )
+    metrics = window_metrics(all_window_code_counts(orders, polls, windows), windows)
     joined = orders.join(metrics, "order_id", "left")
     return joined.select(
         "order_id", "device_id", "order_creation_time", _ORDER_SEC,
@@ -458,10 +528,7 @@ def order_connectivity_report(
     orders = dispatched_orders(dispatch_orders)
     anchors = orders.select("order_id", "device_id", _ORDER_SEC)
     polls = timed_polls(polling)
-    lo, hi = _span(windows)
-    metrics = window_metrics(
-        window_code_counts(order_poll_pairs(orders, polls, lo, hi), windows), windows
-    )
+    metrics = window_metrics(all_window_code_counts(orders, polls, windows), windows)
     near = _with_nearest_polls(anchors, polls).select("order_id", "_prev", "_next")
     status = _with_status(anchors, status_changes(connectivity)).select("order_id", "_conn")
     joined = (
