@@ -16,6 +16,7 @@ from eventscope.functions.time import REPORT_PERIODS
 from eventscope.plans import connectivity as conn
 from eventscope.plans import conversation_store as store
 from eventscope.plans import conversations as chat
+from eventscope.plans import device_state as state
 from eventscope.plans import devices as dev
 from eventscope.plans import exports as exp
 from eventscope.plans import ingest
@@ -251,6 +252,13 @@ def approx_distinct_devices_per_hour(spark: SparkSession, tables_dir: str) -> Da
     return dev.approx_distinct_devices_per_hour(read_table(spark, tables_dir, "polling"))
 
 
+def device_state_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's last poll and status at the end of each day, stored and kept current
+    with one day's arrivals after the other."""
+    polls, statuses = read_tables(spark, tables_dir, "polling", "connectivity")
+    return state.build_device_states(polls, statuses, fresh_dir(spark, "device-states"))
+
+
 def device_offline_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dev.device_offline_intervals(read_table(spark, tables_dir, "connectivity"))
 

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventscope.operators.running import running_value
+from eventscope.plans.arrivals import read_batches, store_batches
 from eventscope.plans.conversations import (
     CONVERSATION_COLUMNS,
     CONVERSATIONS_SCHEMA,
@@ -37,8 +37,6 @@ MERGE_LOG = (
 )
 #: Size of the table's files after compaction.
 FILE_BYTES = 128 << 20
-#: Ids whose messages are scanned together to tell when they arrived.
-ID_BUCKET = 1_000_000
 
 
 def _publish(rows: DataFrame, log: DataFrame, root: str, name: str) -> DataFrame:
@@ -125,13 +123,6 @@ def compact_conversations(spark: SparkSession, root: str, name: str = CONVERSATI
     return _publish(rows, merge_log(spark, name), root, name)
 
 
-def with_arrival_date(rows: DataFrame, key: str, time: str, name: str = "batch_date") -> DataFrame:
-    """When each row arrived, for a log whose ``key`` rises in order of arrival: the
-    latest date of any ``time`` on keys up to its own."""
-    bucket = F.floor(F.col(key) / ID_BUCKET)
-    return running_value(rows, F.to_date(time), [key], bucket, how="max", name=name)
-
-
 def merge_daily_batches(
     chat_messages: DataFrame, order_cities: DataFrame, root: str, name: str = CONVERSATIONS_TABLE
 ) -> DataFrame:
@@ -141,11 +132,9 @@ def merge_daily_batches(
     Messages are first stored by date of arrival, so that a batch reads its own only."""
     spark = chat_messages.sparkSession
     inbox = f"{root.rstrip('/')}/arrivals"
-    dated = with_arrival_date(chat_messages, "message_id", "message_sent_time").where("batch_date is not null")
-    dated.repartition("batch_date", F.pmod("message_id", F.lit(16))).write.partitionBy("batch_date").parquet(inbox)
+    store_batches(chat_messages, "message_id", "message_sent_time", inbox)
     fill_conversations(spark.createDataFrame([], CONVERSATIONS_SCHEMA), root, name)
-    for day in sorted(n.removeprefix("batch_date=") for n in files.list_names(spark, inbox) if "=" in n):
-        batch = spark.read.schema(chat_messages.schema).parquet(f"{inbox}/batch_date={day}")
-        merge_batch(batch, order_cities, dt.date.fromisoformat(day), root, name)
+    for day, batch in read_batches(chat_messages, inbox):
+        merge_batch(batch, order_cities, day, root, name)
     compact_conversations(spark, root, name)
     return merge_log(spark, name)
