@@ -15,7 +15,10 @@ hashed word buckets, so their table has a fixed size.
    linked, and linked documents form a class.
 5. Where the documents of a band are still in several classes, documents of
    different classes are compared too, so no candidate link is missed, and
-   groups of copies never expand to all their pairs.
+   groups of copies never expand to all their pairs.  In a band of more than
+   ``SMALL_BAND`` documents these may be very many that are just not alike enough,
+   so its documents get more samples first, in longer bands, which hardly ever
+   bring such pairs together.
 
 Defined results: a null text counts as empty; texts without words are in one
 class only if they are equal; a document of fewer than five words has one
@@ -25,6 +28,7 @@ shingle of all of them.  Documents with a null id are left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +44,12 @@ BUCKETS = 1 << 18
 SAMPLES = 48
 ROWS = 6
 SHUFFLES = 3
+#: the same for documents of large bands; two documents at the threshold meet in one of
+#: these bands with a probability of about 0.98
+LONG_SAMPLES = 192
+LONG_ROWS = 16
+LONG_SHUFFLES = 14
+SMALL_BAND = 64
 THRESHOLD = 0.8
 
 _U64 = np.uint64
@@ -47,11 +57,23 @@ _rng = np.random.default_rng(2010)
 #: draws from Gamma(2, 1), from which a shingle's hash picks its own
 _GAMMA = _rng.gamma(2.0, 1.0, 1 << 16).astype(np.float32)
 _LOG_GAMMA = np.log(_rng.gamma(2.0, 1.0, 1 << 16)).astype(np.float32)
-_SEEDS = _rng.integers(1, 1 << 63, SAMPLES, dtype=np.int64).astype(_U64) | _U64(1)
-#: the samples of each band; every sample serves in SHUFFLES bands
-_BANDS = np.concatenate(
-    [_rng.permutation(SAMPLES).reshape(-1, ROWS) for _ in range(SHUFFLES)]
-)
+
+
+class Sampling(NamedTuple):
+    """Seeds of the samples, and the samples of each band."""
+
+    seeds: np.ndarray
+    bands: np.ndarray
+
+
+def _sampling(samples: int, rows: int, shuffles: int) -> Sampling:
+    """Every sample serves in ``shuffles`` bands."""
+    seeds = _rng.integers(1, 1 << 63, samples, dtype=np.int64).astype(_U64) | _U64(1)
+    return Sampling(seeds, np.concatenate([_rng.permutation(samples).reshape(-1, rows) for _ in range(shuffles)]))
+
+
+SHORT_BANDS = _sampling(SAMPLES, ROWS, SHUFFLES)
+LONG_BANDS = _sampling(LONG_SAMPLES, LONG_ROWS, LONG_SHUFFLES)
 
 
 def word_frequencies(documents: DataFrame) -> np.ndarray:
@@ -108,16 +130,16 @@ def weighted_shingles(
     return key[start] & _U64((1 << 48) - 1), weight, bounds
 
 
-def sample(shingle: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """``SAMPLES`` consistent weighted samples of each run of shingles that
-    begins at ``starts``, as 32-bit names."""
-    out = np.empty((len(starts), SAMPLES), np.uint32)
+def sample(shingle: np.ndarray, weight: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """A consistent weighted sample for each seed of each run of shingles that begins
+    at ``starts``, as 32-bit names."""
+    out = np.empty((len(starts), len(seeds)), np.uint32)
     log_weight = np.log(weight)
     spread = mix(shingle)
-    for k in range(SAMPLES):
-        h = spread * _SEEDS[k]
+    for k, seed in enumerate(seeds):
+        h = spread * seed
         h ^= h >> _U64(32)
-        h *= _SEEDS[k - 1]
+        h *= seeds[k - 1]
         r = _GAMMA[(h >> _U64(48)).astype(np.int64)]
         beta = ((h >> _U64(8)) & _U64(0xFFFF)).astype(np.float32) * np.float32(2**-16)
         level = np.floor(log_weight / r + beta)
@@ -129,10 +151,10 @@ def sample(shingle: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> np.nd
     return out
 
 
-def _sketches(documents: DataFrame, idf: np.ndarray) -> DataFrame:
+def _sketches(documents: DataFrame, idf: np.ndarray, sampling: Sampling = SHORT_BANDS) -> DataFrame:
     """``doc_id``, ``digest`` (equal for equal words) and ``bands``."""
     shared = documents.sparkSession.sparkContext.broadcast(idf)
-    n_bands = len(_BANDS)
+    n_bands = len(sampling.bands)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text")):
@@ -147,8 +169,8 @@ def _sketches(documents: DataFrame, idf: np.ndarray) -> DataFrame:
             filled = np.flatnonzero(np.diff(bounds))
             bands = np.zeros((n, n_bands), _U64)
             if len(filled):
-                names = sample(shingle, weight, bounds[:-1][filled]).astype(_U64)
-                for j, members in enumerate(_BANDS):
+                names = sample(shingle, weight, bounds[:-1][filled], sampling.seeds).astype(_U64)
+                for j, members in enumerate(sampling.bands):
                     h = np.full(len(filled), j + 1, _U64)
                     for k in members:
                         h = mix(h ^ names[:, k]) + _U64(0x9E3779B97F4A7C15)
@@ -211,6 +233,38 @@ def _linked(pairs: DataFrame, documents: DataFrame, idf: np.ndarray, threshold:
     )
 
 
+def _split_bands(members: DataFrame, in_class: DataFrame) -> DataFrame:
+    """Of ``members`` (``band``, ``first_id``) those whose band has several classes, with
+    their ``class_id``, the band's ``largest`` class and its number of ``members``."""
+    placed = members.join(in_class, "first_id", "left").select(
+        "band", "first_id", F.coalesce("class_id", "first_id").alias("class_id")
+    )
+    bands = (
+        placed.groupBy("band", "class_id").count()
+        .groupBy("band")
+        .agg(
+            F.max(F.struct("count", "class_id")).alias("largest"),
+            F.sum("count").alias("members"),
+            F.count(F.lit(1)).alias("classes"),
+        )
+        .where("classes > 1")
+        .select("band", F.col("largest.class_id").alias("largest"), "members")
+    )
+    return join_spread(placed, bands, "band", "first_id")
+
+
+def _between_classes(split: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of documents of different classes in a band.  One of them is
+    always outside the band's largest class, so that class is never joined with itself."""
+    outside = split.where("class_id != largest").select("band", "first_id", "class_id")
+    other = split.select("band", F.col("first_id").alias("other"), F.col("class_id").alias("other_class"))
+    return (
+        outside.join(other, "band")
+        .where("class_id != other_class")
+        .select(F.least("first_id", "other").alias("a"), F.greatest("first_id", "other").alias("b"))
+    )
+
+
 def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``class_id`` (the smallest ``doc_id`` of its class) and
     ``exact_of`` (the smallest ``doc_id`` with the same words)."""
@@ -233,21 +287,14 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -
     pairs = shared_bands.where("a < first_id").select("a", F.col("first_id").alias("b")).distinct()
     links = stored(_linked(pairs, documents, idf, threshold), "near-duplicates")
     classes = connected_components(links, "a", "b").withColumnRenamed("component", "class_id")
-    placed = shared_bands.join(
-        classes.withColumnRenamed("node", "first_id"), "first_id", "left"
-    ).select("band", "first_id", F.coalesce("class_id", "first_id").alias("class_id"))
-    split = (
-        placed.groupBy("band")
-        .agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi"))
-        .where("lo < hi")
-        .select("band")
-    )
-    open_members = placed.join(split, "band")
-    other = open_members.toDF("band", "b", "class_b")
+    in_class = classes.withColumnRenamed("node", "first_id")
+    split = stored(_split_bands(shared_bands.select("band", "first_id"), in_class), "near-duplicates")
+    crowded = split.where(F.col("members") > SMALL_BAND).select(F.col("first_id").alias("doc_id")).distinct()
+    again = _sketches(documents.join(crowded, "doc_id", "left_semi"), idf, LONG_BANDS)
+    long_bands = again.select(F.explode("bands").alias("band"), F.col("doc_id").alias("first_id"))
     rest = (
-        open_members.join(other, "band")
-        .where("class_id < class_b")
-        .select(F.least("first_id", "b").alias("a"), F.greatest("first_id", "b").alias("b"))
+        _between_classes(split.where(F.col("members") <= SMALL_BAND))
+        .unionByName(_between_classes(_split_bands(long_bands, in_class)))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
