@@ -253,6 +253,13 @@ def _split_bands(members: DataFrame, in_class: DataFrame) -> DataFrame:
     return join_spread(placed, bands, "band", "first_id")
 
 
+def _texts_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """The documents with these ids.  The ids are stored first, so that Spark knows how
+    many they are, and does not shuffle all texts for a few of them."""
+    few = stored(ids.toDF("doc_id").distinct(), "near-duplicates")
+    return documents.join(few, "doc_id", "left_semi")
+
+
 def _between_classes(split: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of documents of different classes in a band.  One of them is
     always outside the band's largest class, so that class is never joined with itself."""
@@ -289,16 +296,18 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -
     classes = connected_components(links, "a", "b").withColumnRenamed("component", "class_id")
     in_class = classes.withColumnRenamed("node", "first_id")
     split = stored(_split_bands(shared_bands.select("band", "first_id"), in_class), "near-duplicates")
-    crowded = split.where(F.col("members") > SMALL_BAND).select(F.col("first_id").alias("doc_id")).distinct()
-    again = _sketches(documents.join(crowded, "doc_id", "left_semi"), idf, LONG_BANDS)
+    crowded = _texts_of(split.where(F.col("members") > SMALL_BAND).select("first_id"), documents)
+    again = stored(_sketches(crowded, idf, LONG_BANDS).select("doc_id", "bands"), "near-duplicates")
     long_bands = again.select(F.explode("bands").alias("band"), F.col("doc_id").alias("first_id"))
-    rest = (
+    rest = stored(
         _between_classes(split.where(F.col("members") <= SMALL_BAND))
         .unionByName(_between_classes(_split_bands(long_bands, in_class)))
         .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
+        .join(pairs, ["a", "b"], "left_anti"),
+        "near-duplicates",
     )
-    more = stored(_linked(rest, documents, idf, threshold), "near-duplicates")
+    open_texts = _texts_of(rest.select("a").union(rest.select("b")), documents)
+    more = stored(_linked(rest, open_texts, idf, threshold), "near-duplicates")
     if not more.isEmpty():
         links = links.unionByName(more)
         classes = connected_components(links, "a", "b").withColumnRenamed(
