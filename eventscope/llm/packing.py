@@ -57,6 +57,12 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
+def _unstable(text: str) -> bool:
+    """Whether normalising the text twice changes it again: the small form of İ has a
+    mark of its own, which another mark can follow in the wrong order."""
+    return "İ" in text and not unicodedata.is_normalized("NFC", text.lower())
+
+
 class WordTokenizer:
     """The tokenizer's ids of whole texts, faster by remembering each word's ids.
 
@@ -132,7 +138,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        special = {i for i, text in enumerate(texts) if any(s in text for s in self.special)}
+        special = {i for i, text in enumerate(texts) if any(s in text for s in self.special) or _unstable(text)}
         normal = ["" if i in special else self._normal(text) for i, text in enumerate(texts)]
         joined = " " + " ".join(normal) + " "
         points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)

@@ -171,7 +171,7 @@ def test_context_of_ordinary_addresses_finds_hidden_ones(documents):
 
 
 def test_packing_covers_every_token_once(documents):
-    texts = [*ODD, *(prose(rng.randint(1, 900)) for _ in range(60)), "<|endoftext|> don't  'S", "ΑΣ Σ İ"]
+    texts = [*ODD, *(prose(rng.randint(1, 900)) for _ in range(60)), "<|endoftext|> don't  'S", "ΑΣ Σ İ", "İ\u0327 x"]
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     tokenizer = Tokenizer.from_file(path)
     pieces, sequences = defaultdict(list), defaultdict(list)
