@@ -497,3 +497,9 @@ def dispatch_poll_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.dispatch_poll_recency(
         *read_tables(spark, tables_dir, "dispatch_orders", "polling", "order_cities")
     )
+
+
+def city_order_reach_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.city_order_reach_daily(
+        *read_tables(spark, tables_dir, "dispatch_orders", "polling", "order_cities")
+    )

@@ -175,3 +175,33 @@ def dispatch_poll_recency(
         F.percentile_approx("_stale", 0.5, accuracy).alias("p50_staleness_seconds"),
         F.percentile_approx("_stale", 0.9, accuracy).alias("p90_staleness_seconds"),
     )
+
+
+#: An order whose device polls successfully within so many seconds was reached in time.
+REACH_SECONDS = 180
+
+
+def city_order_reach_daily(
+    dispatch_orders: DataFrame, polling: DataFrame, order_cities: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
+    """Per city and order date: orders, how many reached their device (it polled
+    successfully at or after the order) ever and within ``REACH_SECONDS``, and the
+    approximate median and 90th percentile of how long that took, in whole seconds.
+
+    Orders without a row in ``order_cities`` are left out; a NULL city is a group."""
+    from eventscope.operators.temporal import asof_join
+    from eventscope.plans.connectivity import OK_STATUS, dispatched_orders, timed_polls
+
+    orders = dispatched_orders(dispatch_orders).where("_order_sec is not null")
+    ok = timed_polls(polling.where(F.col("status_code") == OK_STATUS)).select("device_id", "_poll_sec")
+    reached = asof_join(
+        orders, ok, ["device_id"], "_order_sec", "_poll_sec", ["_poll_sec"], direction="forward", name="_ok"
+    ).withColumn("_wait", F.col("_ok._poll_sec") - F.col("_order_sec"))
+    placed = reached.join(order_cities.select("order_id", "city_code"), "order_id")
+    return placed.groupBy("city_code", F.to_date("order_creation_time").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("_wait").alias("reached_orders"),
+        F.count_if(F.col("_wait") <= REACH_SECONDS).alias("reached_180s"),
+        F.percentile_approx("_wait", 0.5, accuracy).alias("p50_wait_seconds"),
+        F.percentile_approx("_wait", 0.9, accuracy).alias("p90_wait_seconds"),
+    )
