@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from eventscope.functions.text import normalised
 from eventscope.plans.connectivity import (
     dispatched_orders,
+    order_poll_counts,
     order_poll_health,
-    order_poll_pairs,
+    polls_if,
     status_changes,
     timed_polls,
 )
@@ -52,13 +53,13 @@ def risk_features(
     the order went out blind or to an offline device)."""
     orders = dispatched_orders(dispatch_orders).where(F.col("_order_sec").isNotNull())
     polls = timed_polls(polling)
-    pairs = order_poll_pairs(orders, polls, -LOOKBACK, -HORIZON - 1)
+    pairs = order_poll_counts(orders, polls, -LOOKBACK, -HORIZON - 1)
     status = F.col("status_code")
     history = pairs.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("hist_polls"),
-        F.count_if(status == 200).alias("_ok"),
-        F.count_if(status == 0).alias("hist_no_response"),
-        F.count_if(F.col("error_code").isNotNull()).alias("hist_errors"),
+        F.sum("polls").alias("hist_polls"),
+        polls_if(status == 200).alias("_ok"),
+        polls_if(status == 0).alias("hist_no_response"),
+        polls_if(F.col("error_code").isNotNull()).alias("hist_errors"),
         F.max("offset_seconds").alias("_last_offset"),
     )
     cutoff = orders.withColumn("_known_sec", F.col("_order_sec") - HORIZON)

@@ -44,3 +44,21 @@ def test_wide_windows_do_not_list_polls(spark):
     orders = spark.createDataFrame([(1, "A", dt.datetime(2026, 5, 6, 0, 0, 0))], DISPATCH_ORDERS)
     (row,) = conn.polling_window_stats(orders, polls, periods=(-86400,)).collect()
     assert (row.polls, row.status_counts) == (86400, "200:86400")
+
+
+def test_a_busy_second_is_joined_as_one_row(spark):
+    """200 polls in each of two seconds, all delivered twice: few rows, and every poll counted."""
+    start = F.lit("2026-05-05 00:00:00").cast("timestamp_ntz")
+    polls = spark.range(400).select(
+        "id", F.lit("A").alias("device_id"), F.timestamp_add("MILLISECOND", F.col("id") * 5, start).alias("creation_time"),
+        F.when(F.col("id") % 4 > 0, 200).alias("status_code"), F.lit(None).cast("string").alias("error_code"),
+    )
+    orders = spark.createDataFrame([(1, "A", dt.datetime(2026, 5, 5, 0, 1, 0))], DISPATCH_ORDERS)
+    prepared = conn.dispatched_orders(orders), conn.timed_polls(polls.union(polls))
+    rows = conn.order_poll_counts(*prepared, -180, 180).collect()
+    assert {(r.offset_seconds, r.status_code): r.polls for r in rows} == {
+        (-60, 200): 150, (-60, None): 50, (-59, 200): 150, (-59, None): 50
+    }
+    assert len(rows) == 4
+    (row,) = conn.status_code_counts(orders, polls.union(polls), periods=(-180,)).collect()
+    assert (row.status_code, row.polls) == (200, 300)
