@@ -60,3 +60,18 @@ def test_links_at_the_threshold_meet_in_long_bands(spark):
     bands = {r.doc_id: set(r.bands) for r in near._sketches(rows, idf, near.LONG_BANDS).collect()}
     met = sum(bool(bands[i] & bands[i + 1]) for i in range(0, len(texts), 2))
     assert met >= 0.9 * len(texts) / 2
+
+
+def test_pairs_far_below_the_threshold_are_not_compared(spark):
+    """Of one large band, all links are compared, and no copies that differ in most shingles."""
+    base = rng.choices(WORDS, k=200)
+    copies = [edited(base, n) for n in [1] * 30 + [20] * 100]
+    rows = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    sketches = near._sketches(rows, near.word_frequencies(rows), near.LONG_BANDS)
+    band = sketches.selectExpr(
+        "1L as band", "doc_id as first_id", "doc_id as class_id", "0L as largest", "130L as members", "array(1L) as bands", "bits"
+    )
+    met = [(r.a, r.b) for r in near._between_classes(band).collect()]
+    assert len(met) == len(set(met))
+    assert {(a, b) for b in range(30) for a in range(b)} <= set(met)
+    assert not any(a >= 30 for a, _ in met)
