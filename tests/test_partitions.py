@@ -1,7 +1,11 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from eventscope.operators import partitions
 from eventscope.operators.temporal import asof_join, interval_join
+from eventscope.plans import connectivity as conn
+from eventscope.schemas import DISPATCH_ORDERS
 
 
 def rows_by_task(df):
@@ -30,3 +34,20 @@ def test_joins_in_time_deal_out_many_events(spark, monkeypatch):
             assert joined.rdd.getNumPartitions() >= 40
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_broadcasts)
+
+
+def test_pairs_of_a_busy_device_are_dealt_out(spark, monkeypatch):
+    """600 polls and 60 orders in ten minutes make 15,000 pairs or more."""
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 500)
+    start = dt.datetime(2026, 5, 5)
+    polls = spark.range(600).select(
+        "id", F.lit("A").alias("device_id"),
+        F.timestamp_add("SECOND", "id", F.lit(start).cast("timestamp_ntz")).alias("creation_time"),
+        F.lit(200).alias("status_code"), F.lit(None).cast("string").alias("error_code"),
+    )
+    orders = [(i, "A", start + dt.timedelta(seconds=10 * i)) for i in range(60)]
+    pairs = conn.order_window_poll_pairs(spark.createDataFrame(orders, DISPATCH_ORDERS), polls)
+    found = {r.order_id: (r["count"], r.n) for r in pairs.groupBy("order_id").agg(
+        F.count("*").alias("count"), F.max("order_polls").alias("n")).collect()}
+    assert found == {i: (n := min(599, 10 * i + 180) - max(0, 10 * i - 180) + 1, n) for i in range(60)}
+    assert pairs.rdd.getNumPartitions() >= 30
